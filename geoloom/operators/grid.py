@@ -106,13 +106,10 @@ def cells_met_by_geometry(grid: Grid, geom: str = "geom") -> Column:
     """
     segs = geometry_segments_sql(geom)
     by_edges = cells_met_by_segments_sql(grid, segs)
-    mu2 = ("transform(r, v -> named_struct('x', 2 * cast(round(v.x * 1000000D) as bigint),"
-           " 'y', 2 * cast(round(v.y * 1000000D) as bigint)))")
     cx = f"(2 * {grid.x0}L + {grid.w}L * (2 * c.cx + 1))"
     cy = f"(2 * {grid.y0}L + {grid.w}L * (2 * c.cy + 1))"
-    inside = (f"exists(transform({geom}.parts, p -> transform(p, r -> {mu2})), pp -> "
-              f"{ring_odd_sql('pp[0]', cx, cy)} AND NOT exists(slice(pp, 2, size(pp)), hh -> "
-              f"{ring_odd_sql('hh', cx, cy, 'j', 'acc2')}))")
+    # Cell centres sit on half micro-degrees; doubling keeps them integers.
+    inside = _polygon_strictly_contains_sql(geom, cx, cy, factor=2)
     bx = ("aggregate(flatten(flatten({g}.parts)), named_struct('x0', 1e18D, 'y0', 1e18D, 'x1', -1e18D, 'y1', -1e18D),"
           " (m, v) -> named_struct('x0', least(m.x0, v.x * 1000000D), 'y0', least(m.y0, v.y * 1000000D),"
           " 'x1', greatest(m.x1, v.x * 1000000D), 'y1', greatest(m.y1, v.y * 1000000D)))").format(g=geom)
@@ -133,3 +130,28 @@ def zero_filled(counts: DataFrame, keys: DataFrame, on: list[str], fill: dict[st
     """All rows of ``keys`` with the counts joined in and gaps filled."""
     out = keys.join(counts, on, "left")
     return out.fillna(fill) if fill else out
+
+
+def _polygon_strictly_contains_sql(geom: str, px: str, py: str, factor: int = 1) -> str:
+    """Even-odd containment of a point in a parsed polygon (holes excluded),
+    in micro-degrees times ``factor``; meant for points known to be off the
+    boundary."""
+    mu = (f"transform(r, v -> named_struct('x', {factor} * cast(round(v.x * 1000000D) as bigint),"
+          f" 'y', {factor} * cast(round(v.y * 1000000D) as bigint)))")
+    return (f"exists(transform({geom}.parts, p -> transform(p, r -> {mu})), pp -> "
+            f"{ring_odd_sql('pp[0]', px, py)} AND NOT exists(slice(pp, 2, size(pp)), hh -> "
+            f"{ring_odd_sql('hh', px, py, 'j', 'acc2')}))")
+
+
+def geometry_meets_rect(geom: str, rx0: str, ry0: str, rx1: str, ry1: str) -> Column:
+    """A parsed event geometry meets the closed rectangle (micro-degrees).
+
+    A segment touching the rectangle decides for points and lines; a
+    polygon also meets a rectangle lying wholly inside it, which is then
+    tested at one corner (off its boundary, since no edge touches).
+    """
+    segs = geometry_segments_sql(geom)
+    edge = (f"exists({segs}, s -> "
+            f"{segment_meets_rect_sql('s.a.x', 's.a.y', 's.b.x', 's.b.y', rx0, ry0, rx1, ry1)})")
+    inside = _polygon_strictly_contains_sql(geom, rx0, ry0)
+    return F.expr(f"if({geom}.kind = 'polygon', {edge} OR {inside}, {edge})")

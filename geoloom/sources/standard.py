@@ -37,8 +37,9 @@ def _event_rows(raw: DataFrame) -> DataFrame:
 def events(raw: DataFrame) -> DataFrame:
     """Valid standard events, repeated rows kept.
 
-    Columns: ``entity_id, kind, xmin, ymin, xmax, ymax, t_start, t_end, v``
-    and ``geom`` (parsed geometry) for spatial work.
+    Columns: ``entity_id, kind, xmin, ymin, xmax, ymax, t_start, t_end, v``,
+    ``geom`` (parsed geometry) for spatial work and the raw input fields
+    (``EVENT_IDENTITY``) that identify an event when repeats count once.
     """
     ev = _event_rows(raw).filter(F.col("reason").isNull())
     b = bounds(F.col("geom"))
@@ -51,9 +52,12 @@ def events(raw: DataFrame) -> DataFrame:
         F.element_at("timeStamp", -1).alias("t_end"),
         "v",
         "geom",
+        # Input fields, which together identify an event.
+        F.col("shape").alias("raw_shape"), F.col("timeStamp").alias("raw_time"), F.col("d").alias("raw_d"),
     )
 
 
+EVENT_IDENTITY = ["raw_shape", "raw_time", "v", "raw_d"]
 EVENT_COLUMNS = ["entity_id", "kind", "xmin", "ymin", "xmax", "ymax", "t_start", "t_end", "v"]
 
 
