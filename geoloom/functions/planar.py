@@ -86,16 +86,6 @@ def segments_cross_sql(a, b, c, d) -> str:
     return f"({proper} OR {touch})"
 
 
-def segment_meets_parts_sql(parts: str, a, b) -> str:
-    """Closed segment a-b intersects a (multi)polygon, boundary included:
-    it crosses or touches a ring edge, or its first end is in the polygon."""
-    ra = ("rg[m].x", "rg[m].y")
-    rb = ("rg[m + 1].x", "rg[m + 1].y")
-    edge = (f"exists(pts, pp -> exists(pp, rg -> exists(sequence(0, size(rg) - 2), m -> "
-            f"{segments_cross_sql(a, b, ra, rb)})))")
-    return f"({point_in_parts_sql(parts, *a)} OR {edge.replace('pts', parts)})"
-
-
 def segment_meets_rect_sql(x1, y1, x2, y2, rx0, ry0, rx1, ry1) -> str:
     """Closed segment (x1, y1)-(x2, y2) meets the closed rectangle.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoloom.functions.planar import (
-    on_boundary_sql, point_in_parts_sql, scaled, segment_meets_parts_sql,
+    POLY_SCALE, on_boundary_sql, point_in_parts_sql, scaled, segments_cross_sql,
 )
 from geoloom.operators.joins import join_reference
 
@@ -46,24 +46,57 @@ def points_in_areas(points: DataFrame, areas: DataFrame, with_boundary: bool = F
     return j.drop("gx", "gy", "_px", "_py", "sparts")
 
 
-def trajectories_meeting_areas(packed: DataFrame, areas: DataFrame) -> DataFrame:
-    """Pairs of packed trajectories and areas their path meets (a segment
-    crossing or touching the polygon, or lying inside it).
+def polygon_edges(areas: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per ring edge of each area: ``keys, ex0, ey0, ex1, ey1`` in
+    1e-7 degree integers (from ``sparts``)."""
+    rings = areas.select(*keys, F.explode("sparts").alias("_part")).select(*keys, F.explode("_part").alias("_r"))
+    edge = F.expr("zip_with(slice(_r, 1, size(_r) - 1), slice(_r, 2, size(_r) - 1),"
+                  " (a, b) -> named_struct('ex0', a.x, 'ey0', a.y, 'ex1', b.x, 'ey1', b.y))")
+    return rings.select(*keys, F.inline(edge))
 
-    Candidates come from overlapping bounding boxes against the broadcast
-    area table; the exact test runs over the trajectory's segments.
+
+def path_segments(packed: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per segment between consecutive points of a packed path:
+    ``keys, sx0, sy0, sx1, sy1`` in 1e-7 degree integers."""
+    seg = F.expr("zip_with(slice(pts, 1, size(pts) - 1), slice(pts, 2, size(pts) - 1), (a, b) -> named_struct("
+                 "'sx0', cast(round(a.lon * 10000000D) as bigint), 'sy0', cast(round(a.lat * 10000000D) as bigint),"
+                 " 'sx1', cast(round(b.lon * 10000000D) as bigint), 'sy1', cast(round(b.lat * 10000000D) as bigint)))")
+    return packed.select(*keys, F.inline(seg))
+
+
+def _box_cells(x0: str, y0: str, x1: str, y1: str, cell: int) -> list:
+    """Explode-ready sequences of the grid cells a box covers (cell side in
+    1e-7 degree units)."""
+    return [F.sequence(F.floor(F.least(x0, x1) / cell).cast("long"), F.floor(F.greatest(x0, x1) / cell).cast("long")),
+            F.sequence(F.floor(F.least(y0, y1) / cell).cast("long"), F.floor(F.greatest(y0, y1) / cell).cast("long"))]
+
+
+def trajectories_meeting_areas(packed: DataFrame, areas: DataFrame, keys: list[str],
+                               cell_deg: float = INDEX_CELL_DEG) -> DataFrame:
+    """Distinct pairs ``keys, area_id, area_version`` of packed paths and the
+    areas they meet (some segment intersects the polygon, boundary included).
+
+    A connected path that touches no polygon edge lies wholly inside or
+    wholly outside each part, so the test splits into two joins:
+
+    * segments against ring edges, both indexed by the grid cells their
+      boxes cover; the exact crossing test is plain long arithmetic on
+      joined rows, so it runs in generated code;
+    * the first point of each path (paths with a segment) against the
+      areas holding it.
     """
-    lons = F.expr("transform(pts, p -> p.lon)")
-    lats = F.expr("transform(pts, p -> p.lat)")
-    t = packed.withColumns({"bx0": F.array_min(lons), "bx1": F.array_max(lons),
-                            "by0": F.array_min(lats), "by1": F.array_max(lats)})
-    a = areas.select("area_id", "area_version", "sparts", "xmin", "ymin", "xmax", "ymax")
-    cond = ((F.col("bx0") <= F.col("xmax")) & (F.col("bx1") >= F.col("xmin"))
-            & (F.col("by0") <= F.col("ymax")) & (F.col("by1") >= F.col("ymin")))
-    c = join_reference(t, a, cond)
-    sp = ("transform(pts, q -> named_struct('x', cast(round(q.lon * 10000000D) as bigint),"
-          " 'y', cast(round(q.lat * 10000000D) as bigint)))")
-    seg = segment_meets_parts_sql("sparts", ("s.a.x", "s.a.y"), ("s.b.x", "s.b.y"))
-    hit = (f"exists(transform(array({sp}), sq -> zip_with(slice(sq, 1, size(sq) - 1), slice(sq, 2, size(sq) - 1),"
-           f" (a, b) -> named_struct('a', a, 'b', b)))[0], s -> {seg})")
-    return c.filter(F.expr(hit)).drop("sparts", "xmin", "ymin", "xmax", "ymax", "bx0", "bx1", "by0", "by1")
+    cell = int(round(cell_deg * POLY_SCALE))
+    area_keys = ["area_id", "area_version"]
+    segs = path_segments(packed, keys)
+    sgx, sgy = _box_cells("sx0", "sy0", "sx1", "sy1", cell)
+    segs = segs.withColumn("gx", F.explode(sgx)).withColumn("gy", F.explode(sgy))
+    edges = polygon_edges(areas, area_keys)
+    egx, egy = _box_cells("ex0", "ey0", "ex1", "ey1", cell)
+    edges = edges.withColumn("gx", F.explode(egx)).withColumn("gy", F.explode(egy))
+    j = join_reference(segs, edges, ["gx", "gy"])
+    cross = segments_cross_sql(("sx0", "sy0"), ("sx1", "sy1"), ("ex0", "ey0"), ("ex1", "ey1"))
+    crossing = j.filter(F.expr(cross)).select(*keys, *area_keys)
+    firsts = packed.filter(F.size("pts") >= 2).select(
+        *keys, F.expr("pts[0].lon").alias("lon"), F.expr("pts[0].lat").alias("lat"))
+    inside = points_in_areas(firsts, areas, cell=cell_deg).select(*keys, *area_keys)
+    return crossing.unionByName(inside).dropDuplicates([*keys, *area_keys])

@@ -79,9 +79,16 @@ def cells_met_by_segments_sql(grid: Grid, segs: str) -> str:
     return f"array_distinct(flatten(transform({segs}, s -> filter({cand}, c -> {test}))))"
 
 
-def cells_met_by_polyline(grid: Grid, pts: str = "pts") -> Column:
-    """Distinct cells ``struct<cx, cy>`` a packed trajectory's path meets."""
-    return F.expr(cells_met_by_segments_sql(grid, segments_sql(micro_points_sql(pts))))
+def with_micro_points(df: DataFrame, pts: str = "pts", out: str = "_mu") -> DataFrame:
+    """Add ``out``: the packed points in micro-degrees, projected once so
+    later array expressions refer to it instead of repeating it."""
+    return df.withColumn(out, F.expr(micro_points_sql(pts)))
+
+
+def cells_met_by_polyline(grid: Grid, mu: str = "_mu") -> Column:
+    """Distinct cells ``struct<cx, cy>`` a path meets; ``mu`` names the
+    micro-degree points column (see :func:`with_micro_points`)."""
+    return F.expr(cells_met_by_segments_sql(grid, segments_sql(mu)))
 
 
 def geometry_segments_sql(geom: str) -> str:

@@ -16,7 +16,7 @@ from geoloom.functions.planar import segment_meets_rect_sql
 from geoloom.functions.wkt import point_wkt
 from geoloom.operators import trajectory as tr
 from geoloom.operators.clip import clip_piece_sql, clip_to_boxes, visits
-from geoloom.operators.grid import CITY_GRID, cells_met_by_polyline, micro_points_sql, segments_sql, slot_range
+from geoloom.operators.grid import CITY_GRID, cells_met_by_polyline, segments_sql, slot_range, with_micro_points
 from geoloom.operators.joins import join_reference
 from geoloom.sources.query_files import load_lines, st_windows
 from geoloom.sources.standard import explode_points, load_trajectories
@@ -112,7 +112,7 @@ def raster_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_mean_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city cell: trajectories whose path touches it and the mean of
     their average speeds."""
-    sp = tr.with_speeds(load_trajectories(spark, data_dir))
+    sp = with_micro_points(tr.with_speeds(load_trajectories(spark, data_dir)))
     rows = sp.select("avg_speed", F.explode(cells_met_by_polyline(CITY_GRID)).alias("c"))
     agg = rows.groupBy(F.col("c.cx").alias("cx"), F.col("c.cy").alias("cy")).agg(
         F.count(F.lit(1)).alias("n_trips"), F.avg("avg_speed").alias("mean_speed_ms"))
@@ -199,9 +199,9 @@ def _window_candidates(spark: SparkSession, data_dir: str, t_end_field: str = "t
 
 def trajectory_range_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole trajectories touching each window's rectangle during its period."""
-    c = _window_candidates(spark, data_dir)
+    c = with_micro_points(_window_candidates(spark, data_dir))
     touch = segment_meets_rect_sql("s.a.x", "s.a.y", "s.b.x", "s.b.y", "wx0", "wy0", "wx1", "wy1")
-    hit = F.expr(f"exists({segments_sql(micro_points_sql('pts'))}, s -> {touch})")
+    hit = F.expr(f"exists({segments_sql('_mu')}, s -> {touch})")
     return c.filter(hit).select("window_id", *KEYS, F.size("pts").cast("long").alias("n_points"))
 
 
