@@ -97,6 +97,6 @@ def trajectories_meeting_areas(packed: DataFrame, areas: DataFrame, keys: list[s
     cross = segments_cross_sql(("sx0", "sy0"), ("sx1", "sy1"), ("ex0", "ey0"), ("ex1", "ey1"))
     crossing = j.filter(F.expr(cross)).select(*keys, *area_keys)
     firsts = packed.filter(F.size("pts") >= 2).select(
-        *keys, F.expr("pts[0].lon").alias("lon"), F.expr("pts[0].lat").alias("lat"))
+        *keys, F.expr("try_element_at(pts, 1).lon").alias("lon"), F.expr("try_element_at(pts, 1).lat").alias("lat"))
     inside = points_in_areas(firsts, areas, cell=cell_deg).select(*keys, *area_keys)
     return crossing.unionByName(inside).dropDuplicates([*keys, *area_keys])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Inputs a job reads are Parquet files named after their table.
@@ -43,4 +44,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
                 raise RuntimeError("set spark.checkpoint.dir to a shared folder for iterative jobs")
             d = tempfile.mkdtemp(prefix="geoloom-checkpoint-")
         sc.setCheckpointDir(d)
-    return df.checkpoint(eager=True)
+    # Without a cache the checkpoint write would compute the plan a second
+    # time; the cache is dropped once the files are written.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
