@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoloom.llm import decontamination, line_dedup, quality_rules, simhash, source_mix, url_reputation
+from geoloom.llm import decontamination, likelihood, line_dedup, quality_rules, repeated_text, simhash, source_mix, url_reputation
 from geoloom.session import read_table
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -57,3 +57,21 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its fingerprint and the group of near copies it is in."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document the bytes removed because they occur earlier, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    n = F.col("_unique.n_bytes")
+    return repeated_text.without_repeats(docs).select(
+        "doc_id", "_unique.n_bytes", (n - F.octet_length("_unique.kept")).alias("n_removed"),
+        F.size("_unique.spans").cast("long").alias("n_spans"), F.sha2("_unique.kept", 256).alias("kept_sha256"))
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its log probability under a language model that learns
+    from nine tenths of the documents; the others are held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    learn = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 != 0
+    return likelihood.scored(docs.withColumn("learn", learn), "learn").select(
+        "doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

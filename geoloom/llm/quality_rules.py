@@ -17,7 +17,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoloom.llm.text import BLANKS, lines, words
+from geoloom.llm.text import BLANKS, lines, once, words
 from geoloom.session import cut_lineage
 
 MIN_WORDS = 50
@@ -74,12 +74,11 @@ def with_measures(docs: DataFrame, text: str, carry: list[Column]) -> DataFrame:
     Null counts as a text without words.
     """
     t = F.coalesce(F.col(text), F.lit(""))
-    read = docs.select(*carry, t.alias("_text"), words(t).alias("_words"),
-                       F.filter(lines(t), lambda x: F.btrim(x, F.lit(BLANKS)) != "").alias("_lines"))
+    split = once(t.alias("_text"), words(t).alias("_words"),
+                 F.filter(lines(t), lambda x: F.btrim(x, F.lit(BLANKS)) != "").alias("_lines"))
+    read = docs.select(*carry, split)
     count = lambda pattern: F.regexp_count(F.col("_text"), F.lit(pattern)).cast("long")
-    names = read.columns[:len(carry)]
-    return read.select(
-        *names,
+    return read.select(*read.columns[:len(carry)], once(
         F.size("_words").cast("long").alias("n_words"),
         F.char_length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         count(SYMBOLS).alias("n_symbols"),
@@ -89,7 +88,7 @@ def with_measures(docs: DataFrame, text: str, carry: list[Column]) -> DataFrame:
         count("[A-Z]{2}").alias("n_capital_pairs"),
         count("[.,;:!?]").alias("n_stops"),
         count(r"\p{Punct}").alias("n_marks"),
-    )
+    ))
 
 
 def base_failed() -> Column:

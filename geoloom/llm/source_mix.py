@@ -152,3 +152,22 @@ def mixed(docs: DataFrame, mix: Mix = Mix(), key: str = "doc_id", text: str = "t
     start = F.when(F.col("size") > 0, F.col("start"))
     result = rows.withColumn("start", start).join(taken, ["source_no", "start"], "left")
     return plan, result.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+
+
+def mixed_texts(docs: DataFrame, mix: Mix = Mix(), key: str = "doc_id", text: str = "text",
+                source: str = "source") -> DataFrame:
+    """The mix of ``docs`` itself: the pieces of documents with their text, in
+    the ``shard`` and ``slot`` of :func:`mixed`, in order of ``place``.
+
+    A piece keeps the white space behind its words, so the pieces of a text
+    put together give the text.  ``key`` is without repeats, except that a row
+    may repeat as a whole.
+    """
+    plan, _ = mixed(docs, mix, key, text, source)
+    uses = plan.groupBy("doc_id").agg(F.collect_list(F.struct("shard", "slot", "source", "first_word", "n_words")).alias("uses"))
+    texts = docs.groupBy(F.col(key).alias("doc_id")).agg(F.max(text).alias("text"))
+    # Every word begins a part, but for white space in front of the first.
+    parts = F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    pieces = texts.join(uses, "doc_id").withColumn("parts", parts).select("doc_id", "parts", F.explode("uses").alias("u"))
+    return pieces.select("u.shard", "u.slot", "u.source", "doc_id", "u.first_word", "u.n_words",
+                         F.array_join(F.slice("parts", F.col("u.first_word") + 1, F.col("u.n_words")), "").alias("text"))

@@ -31,3 +31,12 @@ def words(text: Column) -> Column:
 def lines(text: Column) -> Column:
     """``text`` split at line feeds; a null or empty text is one empty line."""
     return F.split(F.coalesce(text, F.lit("")), "\n")
+
+
+def once(*columns: Column) -> Column:
+    """``columns`` for a select, worked out once per row.
+
+    The optimizer copies a column's expression to wherever it is used, which
+    repeats costly ones.  It does not copy what a generator gives.
+    """
+    return F.inline(F.array(F.struct(*columns)))

@@ -104,7 +104,7 @@ def repeated_bytes(docs: dict[int, str | None], length: int = 100) -> dict[int,
             if s in seen:
                 gone[i:i + length] = b"\1" * length
             seen.add(s)
-        runs = len(re.findall(rb"\1+", bytes(gone)))
+        runs = len(re.findall(b"\x01+", bytes(gone)))
         out[d] = (len(b), sum(gone), runs, sha(bytes(c for c, g in zip(b, gone) if not g)))
     return out
 
