@@ -86,10 +86,12 @@ def slots(sources: DataFrame, mix: Mix) -> DataFrame:
     n_slots = F.least(F.round(F.col("target") / mix.block_words).cast("long"), mix.max_passes * F.col("n_blocks"))
     total = F.sum("n_slots").over(Window.partitionBy())
     chunk = 10_000
+    # With a fixed number of partitions, few rows that grow to many are not put into one task.
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = (sources.withColumn("n_slots", n_slots).withColumn("shards", F.ceil(total / mix.blocks_per_shard))
             .filter("n_slots > 0")
             .withColumn("run", F.explode(F.sequence(F.lit(0), F.expr(f"(n_slots - 1) div {chunk}"))))
-            .repartition("source_no", "run"))
+            .repartition(tasks, "source_no", "run"))
     first = F.col("run") * chunk
     each = runs.withColumn("slot", F.explode(F.sequence(first, F.least(first + chunk, F.col("n_slots")) - 1)))
     seed = F.xxhash64(F.lit(mix.seed), "source_no")
