@@ -40,53 +40,66 @@ class HiddenMarkovModel:
         smooth = lambda x, axis: (x + 0.01) / (x + 0.01).sum(axis, keepdims=True)
         return HiddenMarkovModel(smooth(start, 0), smooth(change, 1), smooth(emit, 0))
 
-    def _forward(self, symbols: np.ndarray, starts: np.ndarray, running: np.ndarray, keep: list | None) -> np.ndarray:
-        likelihood = np.zeros(len(starts))
-        state = np.tile(self.start, (len(starts), 1))
-        for t, n in enumerate(running):
-            state = (state[:n] @ self.change if t else state[:n]) * self.emit[symbols[starts[:n] + t]]
-            scale = state.sum(1)
-            state /= scale[:, None]
-            likelihood[:n] += np.log10(scale)
-            if keep is not None:
-                keep.append((state, scale))
-        return likelihood
-
-    @staticmethod
-    def _by_length(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The order from long to short, where each sequence starts in that
-        order, and how many sequences still run at each step."""
-        order = np.argsort(-lengths, kind="stable")
-        starts = (np.cumsum(lengths) - lengths)[order]
-        running = len(lengths) - np.searchsorted(np.sort(lengths), np.arange(lengths.max(initial=0)), "right")
-        return order, starts, running
+    def _forward(self, steps: _Steps) -> tuple[np.ndarray, np.ndarray]:
+        """For each symbol the probabilities of the states given all symbols
+        so far, and that of the symbol given those before it."""
+        states, scale = np.take(self.emit.T, steps.symbols, 1), np.empty(len(steps.symbols), self.emit.dtype)
+        before = None
+        for low, high in steps.bounds:
+            now = states[:, low:high]
+            now *= self.start[:, None] if before is None else self.change.T @ before[:, :high - low]
+            now.sum(0, out=scale[low:high])
+            now /= scale[low:high]
+            before = now
+        return states, scale
 
     def log10_likelihood(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The exact log probability of each of the sequences, which lie in
         ``symbols`` end to end."""
-        order, starts, running = self._by_length(lengths)
+        steps = _Steps(symbols, lengths)
+        _, scale = self._forward(steps)
         out = np.empty(len(lengths))
-        out[order] = self._forward(symbols, starts, running, None)
+        out[steps.order] = np.bincount(steps.sequence(), np.log10(scale), len(lengths))
         return out
 
     def expected(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Expected counts of first states, state changes and emissions given
-        the sequences, as one flat array."""
-        _, starts, running = self._by_length(lengths)
-        steps: list[tuple[np.ndarray, np.ndarray]] = []
-        self._forward(symbols, starts, running, steps)
-        k = len(self.start)
-        change, occupied = np.zeros((k, k)), np.empty((len(symbols), k))
-        after = np.ones((len(starts), k))
-        for t in range(len(running) - 1, -1, -1):
-            state, scale = steps[t]
-            n = running[t]
-            at = starts[:n] + t
-            occupied[at] = state * after[:n]
-            if t:
-                seen = self.emit[symbols[at]] * after[:n] / scale[:, None]
-                change += steps[t - 1][0][:n].T @ seen
-                after[:n] = seen @ self.change.T
-        emit = np.stack([np.bincount(symbols, occupied[:, i], len(self.emit)) for i in range(k)], 1)
-        first = occupied[starts[:running[0]]].sum(0) if len(running) else np.zeros(k)
-        return np.concatenate([first, (change * self.change).ravel(), emit.ravel()])
+        the sequences, as one flat array.  Single precision is enough here."""
+        single = HiddenMarkovModel(*(x.astype(np.float32) for x in (self.start, self.change, self.emit)))
+        return single._expected(_Steps(symbols, lengths))
+
+    def _expected(self, steps: _Steps) -> np.ndarray:
+        states, scale = self._forward(steps)
+        coming = np.take(self.emit.T, steps.symbols, 1)
+        coming /= scale
+        after = np.ones_like(coming)
+        for (low, _), (next_low, next_high) in zip(steps.bounds[-2::-1], steps.bounds[:0:-1]):
+            # Sequences that end here have no next symbol and keep their ones.
+            coming[:, next_low:next_high] *= after[:, next_low:next_high]
+            after[:, low:low + next_high - next_low] = self.change @ coming[:, next_low:next_high]
+        n_first = steps.running[:1].sum()
+        previous = np.arange(n_first, len(scale)) - np.repeat(steps.running[:-1], steps.running[1:])
+        change = self.change * (np.take(states, previous, 1) @ coming[:, n_first:].T)
+        states *= after
+        emit = np.stack([np.bincount(steps.symbols, x, len(self.emit)) for x in states], 1)
+        return np.concatenate([states[:, :n_first].sum(1), change.ravel(), emit.ravel()])
+
+
+class _Steps:
+    """Sequences laid out by step: all first symbols, then all second ones and
+    so on, each time in the same ``order`` from the longest sequence down."""
+
+    def __init__(self, symbols: np.ndarray, lengths: np.ndarray):
+        self.order = np.argsort(-lengths, kind="stable")
+        sizes = lengths[self.order]
+        self.running = len(sizes) - np.searchsorted(sizes[::-1], np.arange(sizes.max(initial=0)), "right")
+        ends = np.cumsum(self.running)
+        self.bounds = list(zip((ends - self.running).tolist(), ends.tolist()))
+        step = np.arange(len(symbols)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        place = (ends - self.running)[step] + np.repeat(np.arange(len(sizes)), sizes)
+        self.symbols = np.empty_like(symbols)
+        self.symbols[place] = symbols[np.repeat((np.cumsum(lengths) - lengths)[self.order], sizes) + step]
+
+    def sequence(self) -> np.ndarray:
+        """For each symbol the place of its sequence in ``order``."""
+        return np.arange(len(self.symbols)) - np.repeat(np.cumsum(self.running) - self.running, self.running)

@@ -34,7 +34,7 @@ ENDINGS = 256
 N_CLASSES = OWN_CLASS + ENDINGS + 1
 END = N_CLASSES - 1
 ADDED = 0.1
-SYMBOLS_AT_ONCE = 1_000_000
+SYMBOLS_AT_ONCE = 2_000_000
 
 
 @dataclass(frozen=True)
