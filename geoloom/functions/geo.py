@@ -49,11 +49,6 @@ def haversine_sql(lon1: str, lat1: str, lon2: str, lat2: str) -> str:
     )
 
 
-def planar_x(lon, origin: float = 0.0) -> Column:
-    """Metres east of ``origin`` on the city's equirectangular plane."""
-    return (col(lon) - F.lit(origin)) * F.lit(METRES_PER_DEGREE * COS_CITY_LAT)
-
-
 def planar_y(lat, origin: float = 0.0) -> Column:
     """Metres north of ``origin``."""
     return (col(lat) - F.lit(origin)) * F.lit(METRES_PER_DEGREE)

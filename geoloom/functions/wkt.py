@@ -12,16 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A WKT number and the building blocks of the accepted grammar.
+# A WKT number and the building blocks of the accepted grammar.  Lists repeat
+# with `*+`, which never goes back: `*` would use stack space for each vertex.
 NUM = r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
 PT = rf"\s*{NUM}\s+{NUM}\s*"
-LIST = rf"\(\s*{PT}(?:,{PT})*\)"
-RINGS = rf"\(\s*{LIST}(?:\s*,\s*{LIST})*\s*\)"
+LIST = rf"\(\s*{PT}(?:,{PT})*+\)"
+RINGS = rf"\(\s*{LIST}(?:\s*,\s*{LIST})*+\s*\)"
 GRAMMAR = {
     "POINT": rf"^POINT\s*\({PT}\)$",
     "LINESTRING": rf"^LINESTRING\s*{LIST}$",
     "POLYGON": rf"^POLYGON\s*{RINGS}$",
-    "MULTIPOLYGON": rf"^MULTIPOLYGON\s*\(\s*{RINGS}(?:\s*,\s*{RINGS})*\s*\)$",
+    "MULTIPOLYGON": rf"^MULTIPOLYGON\s*\(\s*{RINGS}(?:\s*,\s*{RINGS})*+\s*\)$",
 }
 ALL_KINDS = ("POINT", "LINESTRING", "POLYGON", "MULTIPOLYGON")
 
@@ -48,7 +49,7 @@ _VERTEX = ("v -> named_struct('x', cast(split(trim(v), '\\\\s+')[0] as double),"
            " 'y', cast(split(trim(v), '\\\\s+')[1] as double))")
 _RING = f"r -> transform(split(r, ','), {_VERTEX})"
 _RING_RE = _sql_str(r"\(([^()]*)\)")
-_PART_RE = _sql_str(r"(\(\s*\([^()]*\)(?:\s*,\s*\([^()]*\))*\s*\))")
+_PART_RE = _sql_str(r"(\(\s*\([^()]*\)(?:\s*,\s*\([^()]*\))*+\s*\))")
 
 
 def with_geometry(df: DataFrame, text_col: str, out: str = "geom", kinds=ALL_KINDS) -> DataFrame:
@@ -101,14 +102,6 @@ def repaired_parts_sql(geom: str) -> str:
             f" filter(p, r -> size(r) >= 4), NULL)), p -> p IS NOT NULL)")
 
 
-def with_repaired_polygon(df: DataFrame, geom_col: str = "geom", out: str = "poly") -> DataFrame:
-    """Add ``out``: repaired parts of a polygon geometry (null when the
-    geometry is not a polygon or nothing usable is left)."""
-    parts = F.expr(repaired_parts_sql(geom_col))
-    is_poly = F.col(geom_col).getField("kind").isin("polygon", "multipolygon")
-    return df.withColumn(out, F.when(is_poly & (F.size(parts) > 0), parts))
-
-
 def polygon_wkt_sql(parts: str, fmt: str = "cast({} as string)") -> str:
     """SQL for the WKT text of polygon parts (POLYGON or MULTIPOLYGON)."""
     num = fmt.format

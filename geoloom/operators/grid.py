@@ -133,12 +133,6 @@ def slot_range(t_start: Column, t_end: Column, origin: int, width: int, n: int)
     return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
 
 
-def zero_filled(counts: DataFrame, keys: DataFrame, on: list[str], fill: dict[str, object]) -> DataFrame:
-    """All rows of ``keys`` with the counts joined in and gaps filled."""
-    out = keys.join(counts, on, "left")
-    return out.fillna(fill) if fill else out
-
-
 def _polygon_strictly_contains_sql(geom: str, px: str, py: str, factor: int = 1) -> str:
     """Even-odd containment of a point in a parsed polygon (holes excluded),
     in micro-degrees times ``factor``; meant for points known to be off the

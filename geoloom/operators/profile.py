@@ -139,7 +139,3 @@ def sliding_counts(points: DataFrame, origin: int, length: int, step: int) -> Da
     return exploded.groupBy("window_start").agg(F.count(F.lit(1)).alias("n_points")).select(
         "window_start", (F.col("window_start") + length).alias("window_end"), "n_points"
     )
-
-
-def day_number(t: str, origin: int) -> F.Column:
-    return F.floor((F.col(t) - origin) / DAY_S).cast("int")

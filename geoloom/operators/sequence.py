@@ -1,76 +1,30 @@
 """Numbering rows within groups without putting a hot group in one task.
 
-``row_number().over(Window.partitionBy(key).orderBy(...))`` sends every row
-of a key to one task, so a vehicle or person holding a third of the table
-would be sorted by a single core.  :func:`sequence_within` instead range
-partitions on ``(key, order)`` - the range partitioner samples the composite
-key, so a hot key is spread over many partitions - numbers rows locally in
-each partition, and adds the count of the key's rows in earlier partitions.
-Only the first key of a partition can continue from an earlier partition,
-so that offset table holds at most one row per partition and is broadcast
-with a proven size bound.
+``row_number()`` over a whole key sends all rows of that key to one task, so a
+vehicle or person with a third of the table would be sorted by a single core.
+Here rows are numbered within one period of their key, and the number of rows
+in earlier periods is added.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-
-def _local_numbers(keys: Sequence[str]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        last_key = None
-        carried = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            k = pdf[list(keys)]
-            # Rows are sorted by key: a new run starts where the key changes.
-            change = (k != k.shift()).any(axis=1)
-            first = tuple(k.iloc[0])
-            change.iloc[0] = first != last_key
-            run_id = change.cumsum()
-            local = pdf.groupby(run_id, sort=False).cumcount().astype("int64")
-            if not change.iloc[0]:
-                # The first run continues the key that ended the previous batch.
-                local = local.where(run_id != run_id.iloc[0], local + carried)
-            last_key = tuple(k.iloc[-1])
-            carried = int(local.iloc[-1]) + 1
-            out = pdf.copy()
-            out["_pid"] = pid
-            out["_local"] = local.values
-            yield out
-
-    return run
-
-
-def sequence_within(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                    name: str = "seq", partitions: int | None = None) -> DataFrame:
-    """Add ``name``: 0-based position of each row within its ``keys`` group,
-    ordered by ``order`` (which must break all ties)."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = list(keys) + list(order)
-    ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-    schema = StructType(ranged.schema.fields + [StructField("_pid", LongType()), StructField("_local", LongType())])
-    local = ranged.mapInPandas(_local_numbers(keys), schema)
-    # Rows of each key per partition; keys continuing from earlier partitions
-    # get the rows they hold there as an offset.
-    per_part = local.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_cnt"))
-    w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        per_part.withColumn("_prior", F.sum("_cnt").over(w))
-        .filter(F.col("_prior") > 0)
-        .select("_pid", *keys, "_prior")
-    )
-    # At most one key per partition continues from an earlier partition.
-    joined = local.join(F.broadcast(offsets), ["_pid", *keys], "left")
-    seq = (F.col("_local") + F.coalesce(F.col("_prior"), F.lit(0))).cast("int")
-    return joined.withColumn(name, seq).drop("_pid", "_local", "_prior")
+PERIOD_S = 86_400
+
+
+def sequence_within(df: DataFrame, keys: Sequence[str], time: str, ties: Sequence[str], name: str = "seq") -> DataFrame:
+    """Add ``name``: 0-based position of each row within its ``keys`` group in
+    order of ``time`` (seconds), then of ``ties``, which decide between rows of
+    the same time.  Keys and times are not null."""
+    period = F.floor(F.col(time) / PERIOD_S)
+    sizes = df.groupBy(*keys, period.alias("_period")).agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(*keys).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(*keys, "_period", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"))
+    within = Window.partitionBy(*keys, "_period").orderBy(time, *ties)
+    local = df.withColumn("_period", period).withColumn("_local", F.row_number().over(within) - 1)
+    seq = (F.col("_start") + F.col("_local")).cast("int")
+    return local.join(starts, [*keys, "_period"]).withColumn(name, seq).drop("_period", "_start", "_local")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from geoloom.functions.geo import DAY_S, MONTH_START
 from geoloom.operators import layout
 from geoloom.operators.grid import CITY_GRID, cells_met_by_geometry, geometry_meets_rect, slot_range
-from geoloom.operators.joins import join_reference
+from geoloom.operators.joins import join_boxes, join_reference
 from geoloom.sources.osm import load_areas
 from geoloom.sources.query_files import load_lines, st_windows
 from geoloom.sources.standard import EVENT_COLUMNS, EVENT_IDENTITY, load_events, load_trajectories
@@ -138,12 +138,15 @@ def raster_to_region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.coalesce("n_events", F.lit(0)).cast("long").alias("n_events"))
 
 
+WINDOW_BOX = ("xmin", "ymin", "xmax", "ymax")
+
+
 def _micro_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     w = st_windows(load_lines(spark, data_dir))
     return w.withColumns({
         "wx0": F.round(F.col("xmin") * 1e6).cast("long"), "wy0": F.round(F.col("ymin") * 1e6).cast("long"),
         "wx1": F.round(F.col("xmax") * 1e6).cast("long"), "wy1": F.round(F.col("ymax") * 1e6).cast("long"),
-    }).select("window_id", "wx0", "wy0", "wx1", "wy1", "t0", "t1")
+    }).select("window_id", "wx0", "wy0", "wx1", "wy1", "t0", "t1", *WINDOW_BOX)
 
 
 def spatial_range_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +160,8 @@ def spatial_range_events(spark: SparkSession, data_dir: str) -> DataFrame:
     cond = ((F.col("ex0") <= F.col("wx1")) & (F.col("ex1") >= F.col("wx0"))
             & (F.col("ey0") <= F.col("wy1")) & (F.col("ey1") >= F.col("wy0"))
             & (F.col("t_start") <= F.col("t1")) & (F.col("t_end") >= F.col("t0")))
-    c = join_reference(ev, w, cond)
+    ev = ev.withColumnsRenamed({"xmin": "bx0", "ymin": "by0", "xmax": "bx1", "ymax": "by1"})
+    c = join_boxes(ev, w, ("bx0", "by0", "bx1", "by1"), WINDOW_BOX, cond)
     hit = c.filter(geometry_meets_rect("geom", "wx0", "wy0", "wx1", "wy1"))
     return hit.select("window_id", "entity_id", "kind", "t_start", "t_end", "v")
 
@@ -192,7 +196,9 @@ def series_members_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
     w = st_windows(load_lines(spark, data_dir)).select(
         "window_id", F.greatest(F.lit(0), day("t0")).alias("w0"), F.least(F.lit(last), day("t1")).alias("w1"))
     w = w.filter(F.col("w0") <= F.col("w1"))
-    j = join_reference(e, w, (F.greatest("k0", "w0") <= F.least("k1", "w1")))
+    e = e.withColumn("day", F.explode(F.sequence("k0", "k1")))
+    w = w.select("window_id", F.explode(F.sequence("w0", "w1")).alias("day"))
+    j = join_reference(e, w, "day")
     return j.dropDuplicates(["window_id", *EVENT_IDENTITY]).select("window_id", *EVENT_COLUMNS)
 
 

@@ -14,7 +14,7 @@ from geoloom.operators import layout, profile
 from geoloom.operators.companions import companion_pairs, companions_by_id, public_columns
 from geoloom.operators.dbscan import dbscan
 from geoloom.operators.sequence import sequence_within
-from geoloom.sources.search_hits import read_search_hits, sightings
+from geoloom.sources.search_hits import read_search_hits, sighting_quarantine, sightings
 
 # Tile layout of sightings: 3-day time bands, then a 0.05 degree grid.
 BAND_S = 259200
@@ -83,7 +83,7 @@ def events_to_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
     pts = load_sightings(spark, data_dir)
     counts = pts.groupBy("person_id").agg(F.count(F.lit(1)).alias("_n"))
     multi = pts.join(counts.filter(F.col("_n") >= 2).select("person_id"), "person_id", "left_semi")
-    seq = sequence_within(multi, ["person_id"], ["t", "hit_id"])
+    seq = sequence_within(multi, ["person_id"], "t", ["hit_id"])
     return seq.select("person_id", "seq", "hit_id", "t", "lon", "lat")
 
 
@@ -173,3 +173,8 @@ def companions_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_dbscan_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """DBSCAN clusters of sightings (50 m, 5 points); the 10 largest kept."""
     return dbscan(load_sightings(spark, data_dir), eps_m=50.0, min_points=5, keep=10)
+
+
+def rejected_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sighting hits that the ingest rejects, each with the reason."""
+    return sighting_quarantine(read_search_hits(spark, data_dir))

@@ -17,7 +17,7 @@ from geoloom.functions.wkt import point_wkt
 from geoloom.operators import trajectory as tr
 from geoloom.operators.clip import clip_piece_sql, clip_to_boxes, visits
 from geoloom.operators.grid import CITY_GRID, cells_met_by_polyline, segments_sql, slot_range, with_micro_points
-from geoloom.operators.joins import join_reference
+from geoloom.operators.joins import join_boxes
 from geoloom.sources.query_files import load_lines, st_windows
 from geoloom.sources.standard import explode_points, load_trajectories
 
@@ -177,24 +177,25 @@ def _windows(spark: SparkSession, data_dir: str) -> DataFrame:
     })
 
 
-def _window_candidates(spark: SparkSession, data_dir: str, t_end_field: str = "t_end") -> DataFrame:
+def _window_candidates(spark: SparkSession, data_dir: str, all_times: bool = False) -> DataFrame:
     """Trajectory-window pairs whose bounding boxes and spans overlap.
 
-    The window table (a query file) is broadcast after a size check; the
-    join condition is a range test, evaluated per trajectory row.
+    With ``all_times`` the span reaches from the earliest to the latest time of
+    any point, else from the first point to the last.
     """
     packed = load_trajectories(spark, data_dir)
     lons = F.expr("transform(pts, p -> p.lon)")
     lats = F.expr("transform(pts, p -> p.lat)")
     p = packed.withColumns({
         "bx0": F.array_min(lons), "bx1": F.array_max(lons), "by0": F.array_min(lats), "by1": F.array_max(lats),
-        "s0": F.expr("pts[0].t_start"), "s1": F.expr(f"pts[size(pts) - 1].{t_end_field}"),
+        "s0": F.expr("array_min(transform(pts, p -> p.t_start))" if all_times else "try_element_at(pts, 1).t_start"),
+        "s1": F.expr("array_max(transform(pts, p -> p.t_end))" if all_times else "try_element_at(pts, -1).t_end"),
     })
     w = _windows(spark, data_dir)
     cond = ((F.col("bx0") <= F.col("xmax")) & (F.col("bx1") >= F.col("xmin"))
             & (F.col("by0") <= F.col("ymax")) & (F.col("by1") >= F.col("ymin"))
             & (F.col("s0") <= F.col("t1")) & (F.col("s1") >= F.col("t0")))
-    return join_reference(p, w, cond, "inner")
+    return join_boxes(p, w, ("bx0", "by0", "bx1", "by1"), ("xmin", "ymin", "xmax", "ymax"), cond)
 
 
 def trajectory_range_select(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,7 +208,7 @@ def trajectory_range_select(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_trim_to_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits of trajectories clipped to each window in space and time."""
-    c = _window_candidates(spark, data_dir, "t_start")
+    c = _window_candidates(spark, data_dir, all_times=True)
     keys = ["window_id", *KEYS]
     pieces = clip_to_boxes(c, keys, ("wx0", "wy0", "wx1", "wy1"), ("t0", "t1"))
     v = visits(pieces, keys)

@@ -27,7 +27,7 @@ def vehicle_trajectory_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     p = load_passages(spark, data_dir)
     counts = p.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2)
     multi = p.join(counts.select("vehicle_id"), "vehicle_id", "left_semi")
-    s = sequence_within(multi, ["vehicle_id"], ["t", "hit_id"])
+    s = sequence_within(multi, ["vehicle_id"], "t", ["hit_id"])
     return s.select("vehicle_id", "seq", "t", "hit_id", "camera_id", "lon", "lat")
 
 

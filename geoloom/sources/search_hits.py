@@ -73,17 +73,15 @@ def _sighting_rows(hits: DataFrame) -> DataFrame:
         F.expr("try_cast(dqjd AS double)").alias("lon"),
         F.expr("try_cast(dqwd AS double)").alias("lat"),
         F.expr("try_cast(gxsj AS bigint)").alias("t"),
+        "zjhm", "dqwd", "dqjd", "gxsj",
     )
 
 
 def _sighting_reason() -> Column:
+    finite = lambda c: F.coalesce(F.abs(F.col(c)) < float("inf"), F.lit(False))  # NaN is above infinity
     return (
-        F.when(F.col("person_id").isNull() | (F.col("person_id") == ""), F.lit("no person id"))
-        .when(F.col("lon").isNull() | F.col("lat").isNull(), F.lit("position does not parse"))
-        .when(F.isnan("lon") | F.isnan("lat"), F.lit("position does not parse"))
-        .when(F.col("t").isNull(), F.lit("time does not parse"))
-        .when(~in_city("lon", "lat"), F.lit("outside the map"))
-    )
+        F.when(F.coalesce("person_id", F.lit("")) == "", "person").when(~finite("lat"), "latitude")
+        .when(~finite("lon"), "longitude").when(F.col("t").isNull(), "time").when(~in_city("lon", "lat"), "outside"))
 
 
 def sightings(hits: DataFrame) -> DataFrame:
@@ -94,13 +92,16 @@ def sightings(hits: DataFrame) -> DataFrame:
     repeat an ``_id`` are copies and count once.
     """
     rows = _sighting_rows(hits)
-    return rows.filter(_sighting_reason().isNull()).dropDuplicates(["hit_id"])
+    rows = rows.filter(_sighting_reason().isNull()).dropDuplicates(["hit_id"])
+    return rows.select("hit_id", "person_id", "lon", "lat", "t")
 
 
 def sighting_quarantine(hits: DataFrame) -> DataFrame:
-    """Rejected sightings with the first failing rule as ``reason``."""
-    rows = _sighting_rows(hits).withColumn("reason", _sighting_reason())
-    return rows.filter(F.col("reason").isNotNull())
+    """Rejected sightings, one row per hit id, with their raw values and the
+    first failing rule as ``reason``: ``person``, ``latitude``, ``longitude``,
+    ``time`` or ``outside``."""
+    rows = _sighting_rows(hits).withColumn("reason", _sighting_reason()).filter(F.col("reason").isNotNull())
+    return rows.dropDuplicates(["hit_id"]).select("hit_id", "reason", "zjhm", "dqwd", "dqjd", "gxsj")
 
 
 def passage_time(text: Column) -> Column:

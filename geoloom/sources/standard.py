@@ -102,7 +102,7 @@ def trajectories(raw: DataFrame) -> DataFrame:
     ))
     packed = rows.select(F.trim(F.col("d")).alias("entity_id"), pts.alias("pts"))
     packed = packed.filter(F.size("pts") >= 2)
-    return packed.select("entity_id", F.col("pts")[0].getField("t_start").alias("trip_start"), "pts")
+    return packed.select("entity_id", F.try_element_at("pts", F.lit(1)).getField("t_start").alias("trip_start"), "pts")
 
 
 def trajectory_quarantine(raw: DataFrame) -> DataFrame:
