@@ -46,6 +46,20 @@ def points_in_areas(points: DataFrame, areas: DataFrame, with_boundary: bool = F
     return j.drop("gx", "gy", "_px", "_py", "sparts")
 
 
+def with_area_of(points: DataFrame, areas: DataFrame, lon: str, lat: str, out: str,
+                 cell: float = INDEX_CELL_DEG) -> DataFrame:
+    """``points`` with the id of the area that holds the position ``lon, lat``
+    as ``out``: one row per such area, or one with null if there is none."""
+    idx = area_index(areas.select(F.col("area_id").alias(out), "sparts", "xmin", "ymin", "xmax", "ymax"), cell)
+    idx = idx.select(F.col("gx").alias("_gx"), F.col("gy").alias("_gy"), out, "sparts")
+    p = points.withColumns({
+        "_cx": F.floor(F.col(lon) / cell).cast("long"), "_cy": F.floor(F.col(lat) / cell).cast("long"),
+        "_px": scaled(lon), "_py": scaled(lat),
+    })
+    holds = (F.col("_cx") == F.col("_gx")) & (F.col("_cy") == F.col("_gy")) & F.expr(point_in_parts_sql("sparts", "_px", "_py"))
+    return p.join(idx, holds, "left").drop("_cx", "_cy", "_gx", "_gy", "_px", "_py", "sparts")
+
+
 def polygon_edges(areas: DataFrame, keys: list[str]) -> DataFrame:
     """One row per ring edge of each area: ``keys, ex0, ey0, ex1, ey1`` in
     1e-7 degree integers (from ``sparts``)."""

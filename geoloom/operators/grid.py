@@ -1,6 +1,6 @@
 """Regular grids and time slots: cell tables and allocation by arithmetic.
 
-A grid is ``nx x ny`` closed cells of ``w`` micro-degrees from an origin;
+A grid is ``nx x ny`` closed cells of ``w x h`` micro-degrees from an origin;
 coordinates are compared as integer micro-degrees so cell edges are exact.
 Closed cells share their edges, so an item on an edge belongs to both.
 
@@ -23,35 +23,40 @@ from geoloom.functions.planar import segment_meets_rect_sql, ring_odd_sql
 class Grid:
     x0: int  # west edge, micro-degrees
     y0: int  # south edge, micro-degrees
-    w: int  # cell side, micro-degrees
+    w: int  # cell width, micro-degrees
     nx: int
     ny: int
+    height: int | None = None  # cell height, micro-degrees; as the width if absent
+
+    @property
+    def h(self) -> int:
+        return self.height or self.w
 
     def cells(self, spark: SparkSession) -> DataFrame:
         """All cells ``(cx, cy)`` as integers."""
         return spark.range(self.nx * self.ny).select(
             (F.col("id") % self.nx).cast("int").alias("cx"), (F.col("id") / self.nx).cast("int").alias("cy"))
 
-    def _lo(self, v: str, origin: int) -> str:
+    def _lo(self, v: str, origin: int, side: int) -> str:
         # First cell whose closed range reaches v.
-        return f"greatest(0, cast(ceil(({v} - {origin}) / {self.w}.0) as int) - 1)"
+        return f"greatest(0, cast(ceil(({v} - {origin}) / {side}.0) as int) - 1)"
 
-    def _hi(self, v: str, origin: int, n: int) -> str:
+    def _hi(self, v: str, origin: int, side: int, n: int) -> str:
         # Last cell whose closed range starts at or before v.
-        return f"least({n - 1}, cast(floor(({v} - {origin}) / {self.w}.0) as int))"
+        return f"least({n - 1}, cast(floor(({v} - {origin}) / {side}.0) as int))"
 
     def candidates_sql(self, xmin: str, ymin: str, xmax: str, ymax: str) -> str:
         """Cells whose closed rectangle meets the closed box (micro-degrees)."""
-        cx0, cx1 = self._lo(xmin, self.x0), self._hi(xmax, self.x0, self.nx)
-        cy0, cy1 = self._lo(ymin, self.y0), self._hi(ymax, self.y0, self.ny)
+        cx0, cx1 = self._lo(xmin, self.x0, self.w), self._hi(xmax, self.x0, self.w, self.nx)
+        cy0, cy1 = self._lo(ymin, self.y0, self.h), self._hi(ymax, self.y0, self.h, self.ny)
         return (f"if({cx0} <= {cx1} AND {cy0} <= {cy1}, flatten(transform(sequence({cx0}, {cx1}), cx -> "
                 f"transform(sequence({cy0}, {cy1}), cy -> named_struct('cx', cx, 'cy', cy)))), "
                 f"array())")
 
     def rect_sql(self, c: str) -> tuple[str, str, str, str]:
         """Closed rectangle of cell struct ``c`` in micro-degrees."""
-        return (f"({self.x0}L + {self.w}L * {c}.cx)", f"({self.y0}L + {self.w}L * {c}.cy)",
-                f"({self.x0}L + {self.w}L * ({c}.cx + 1))", f"({self.y0}L + {self.w}L * ({c}.cy + 1))")
+        return (f"({self.x0}L + {self.w}L * {c}.cx)", f"({self.y0}L + {self.h}L * {c}.cy)",
+                f"({self.x0}L + {self.w}L * ({c}.cx + 1))", f"({self.y0}L + {self.h}L * ({c}.cy + 1))")
 
 
 # The city analysis grid: 20 x 15 cells of 0.02 degrees from (10.00, 44.00).
@@ -114,7 +119,7 @@ def cells_met_by_geometry(grid: Grid, geom: str = "geom") -> Column:
     segs = geometry_segments_sql(geom)
     by_edges = cells_met_by_segments_sql(grid, segs)
     cx = f"(2 * {grid.x0}L + {grid.w}L * (2 * c.cx + 1))"
-    cy = f"(2 * {grid.y0}L + {grid.w}L * (2 * c.cy + 1))"
+    cy = f"(2 * {grid.y0}L + {grid.h}L * (2 * c.cy + 1))"
     # Cell centres sit on half micro-degrees; doubling keeps them integers.
     inside = _polygon_strictly_contains_sql(geom, cx, cy, factor=2)
     bx = ("aggregate(flatten(flatten({g}.parts)), named_struct('x0', 1e18D, 'y0', 1e18D, 'x1', -1e18D, 'y1', -1e18D),"

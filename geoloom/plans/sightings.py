@@ -6,14 +6,19 @@ cleaned point table ``(hit_id, person_id, lon, lat, t)``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoloom.functions.geo import MONTH_START
 from geoloom.operators import layout, profile
+from geoloom.operators.archive import search_archive, tile_report, write_archive
 from geoloom.operators.companions import companion_pairs, companions_by_id, public_columns
 from geoloom.operators.dbscan import dbscan
 from geoloom.operators.sequence import sequence_within
+from geoloom.session import shared_folder
+from geoloom.sources.query_files import load_lines, st_windows
 from geoloom.sources.search_hits import read_search_hits, sighting_quarantine, sightings
 
 # Tile layout of sightings: 3-day time bands, then a 0.05 degree grid.
@@ -98,6 +103,26 @@ def partition_bounds_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return b.select("band", "gx", "gy", "n_points", "lon_min", "lon_max", "lat_min", "lat_max", "t_min", "t_max")
 
 
+def archived_sightings(spark: SparkSession, data_dir: str) -> str:
+    """Archive all sightings by tile and return the archive's folder."""
+    folder = f"{shared_folder(spark)}/{uuid.uuid4().hex}"
+    points = tiled_sightings(spark, data_dir).withColumnsRenamed({"person_id": "entity_id", "hit_id": "v"})
+    write_archive(points, ["band", "gx", "gy"], folder)
+    return folder
+
+
+def sighting_archive_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sightings in each space-time window, read from the tiles of an
+    archive that can hold a match."""
+    found = search_archive(spark, archived_sightings(spark, data_dir), st_windows(load_lines(spark, data_dir)))
+    return found.select("window_id", F.col("v").alias("hit_id"), F.col("entity_id").alias("person_id"), "lon", "lat", "t")
+
+
+def sighting_archive_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per space-time window, the archive tiles that its search reads and skips."""
+    return tile_report(spark, archived_sightings(spark, data_dir), st_windows(load_lines(spark, data_dir)))
+
+
 def grid_layout_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance and overlap of the time-band-then-grid layout."""
     return layout.layout_quality(layout.tile_bounds(tiled_sightings(spark, data_dir), ["band", "gx", "gy"]))

@@ -3,14 +3,17 @@ profiles and time quantiles."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoloom.functions.geo import haversine_m
 from geoloom.operators.profile import approx_quantiles
 from geoloom.operators.sequence import sequence_within
-from geoloom.session import read_table
-from geoloom.sources.search_hits import passage_attributes, passages, read_search_hits
+from geoloom.session import read_table, shared_folder
+from geoloom.sources.search_hits import camera_passages, passage_attributes, passages, read_search_hits, stream_search_hits
+from geoloom.streaming.running_counts import count_passages, hourly_flow
 
 # Speed above which consecutive passages are impossible for one vehicle, m/s.
 MAX_PLAUSIBLE_MS = 50.0
@@ -73,3 +76,11 @@ def approx_temporal_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate passage-time quantiles at 1 to 99 percent."""
     p = load_passages(spark, data_dir)
     return approx_quantiles(p, [i / 100 for i in range(1, 100)])
+
+
+def camera_hourly_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages and distinct vehicles per camera and hour, counted from the
+    stream of camera hits until all that has arrived is in."""
+    folder = f"{shared_folder(spark)}/{uuid.uuid4().hex}"
+    count_passages(camera_passages(stream_search_hits(spark, data_dir)), folder).awaitTermination()
+    return hourly_flow(spark, folder)

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from geoloom.functions.geo import in_city
 from geoloom.operators.joins import join_reference
-from geoloom.session import read_table
+from geoloom.session import TABLE_SUFFIX, read_table
 
 # Passage time text: 10 digits are epoch seconds, 13 digits epoch
 # milliseconds, or a UTC date-time 'YYYY-MM-DD HH:MM:SS'.
@@ -173,6 +173,22 @@ def passage_quarantine(hits: DataFrame, sites: DataFrame) -> DataFrame:
     return rows.filter(F.col("reason").isNotNull()).select("hit_id", "vehicle_id", "camera_id", "t", "reason")
 
 
+def camera_passages(hits: DataFrame) -> DataFrame:
+    """Passages with a time and a camera, known or not: ``hit_id, camera_id, t,
+    vehicle_id``, null for a plate that was not read.  Repeats are kept, so
+    ``hits`` may be a stream."""
+    rows = _passage_rows(hits).filter(F.col("t").isNotNull() & (F.trim("camera_id") != ""))
+    read = ~F.col("vehicle_id").isin("", UNKNOWN_VEHICLE)
+    return rows.select("hit_id", "camera_id", "t", F.when(read, F.col("vehicle_id")).alias("vehicle_id"))
+
+
+def stream_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported hits as a stream of the files that arrive."""
+    # Spark streams a single file only if a pattern names it; the pattern also fits a folder.
+    path = f"{data_dir.rstrip('/')}/search_hit[s]{TABLE_SUFFIX}"
+    return spark.readStream.schema(read_search_hits(spark, data_dir).schema).parquet(path)
+
+
 def passage_attributes(hits: DataFrame) -> DataFrame:
     """Vehicle passage hits, one per ``_id``, with their descriptive fields."""
     return _passage_rows(hits).dropDuplicates(["hit_id"])

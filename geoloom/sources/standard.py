@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoloom.functions.wkt import bounds, with_geometry
+from geoloom.functions.wkt import bounds, point_wkt, with_geometry
 from geoloom.session import read_table
 
 EVENT_KINDS = ("POINT", "LINESTRING", "POLYGON")
@@ -57,6 +57,14 @@ def events(raw: DataFrame) -> DataFrame:
     )
 
 
+def point_events(points: DataFrame, *more: str) -> DataFrame:
+    """``points`` (``entity_id, lon, lat, t, v``) in the standard event format,
+    with the columns ``more``; :func:`events` reads back the same values."""
+    return points.select(
+        point_wkt(F.col("lon"), F.col("lat")).alias("shape"), F.array("t").alias("timeStamp"),
+        F.col("v").cast("string").alias("v"), F.col("entity_id").alias("d"), *more)
+
+
 EVENT_IDENTITY = ["raw_shape", "raw_time", "v", "raw_d"]
 EVENT_COLUMNS = ["entity_id", "kind", "xmin", "ymin", "xmax", "ymax", "t_start", "t_end", "v"]
 
