@@ -14,6 +14,8 @@ no part: a resolved record names the record that holds its body.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,15 +29,23 @@ NOT_MERGED = (
     "proxy-authentication-info", "proxy-authorization", "te", "trailer", "transfer-encoding", "upgrade")
 
 
+# Host, without user, ``www.``, last dot and default port, then path and query.
+URL_PARTS = r"(?is)^https?://(?:[^/?#@]*@)?(?:www\.)?([^/?#]*?)\.?(?::(?:80|443)?)?(?=[/?#]|\z)([^#]*)"
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def canonical_url(url: Column) -> Column:
     """What captures of one page have in common: the host in lower case
     without ``www.`` and default port, the path and the query.  Null if there
     is no host."""
-    rest = F.regexp_extract(F.btrim(url), r"(?is)^https?://(?:[^/?#@]*@)?([^#]*)", 1)
-    host = ascii_lower(F.regexp_extract(rest, r"^[^/?]*", 0))
-    host = F.regexp_replace(F.regexp_replace(host, r"^www\.", ""), r"\.?(:(80|443)?)?$", "")
-    tail = F.regexp_extract(rest, r"(?s)^[^/?]*(.*)$", 1)
-    return F.when(host != "", F.concat(host, F.when(tail.startswith("/"), tail).otherwise(F.concat(F.lit("/"), tail))))
+    part = lambda i: F.regexp_extract(F.btrim(url), URL_PARTS, i)
+    slash = lambda p: F.when(p["tail"].startswith("/"), "").otherwise("/")
+    joined = lambda p: F.when(p["host"] != "", F.concat(ascii_lower(p["host"]), slash(p), p["tail"]))
+    return _once(F.struct(part(1).alias("host"), part(2).alias("tail")), joined)
 
 
 def header(headers: Column, name: str) -> Column:
@@ -49,9 +59,9 @@ def merged_headers(stored: Column, fresh: Column) -> Column:
     names = lambda hs: F.transform(hs, lambda h: ascii_lower(h["name"]))
     per_hop = F.split(ascii_lower(F.coalesce(header(fresh, "connection"), F.lit(""))), r"[\s,]+")
     barred = F.concat(F.array(*map(F.lit, NOT_MERGED)), per_hop)
-    new = F.filter(fresh, lambda h: ~F.coalesce(F.array_contains(barred, ascii_lower(h["name"])), F.lit(True)))
-    old = F.filter(stored, lambda h: ~F.coalesce(F.array_contains(names(new), ascii_lower(h["name"])), F.lit(False)))
-    return F.concat(old, new)
+    new = _once(barred, lambda b: F.filter(fresh, lambda h: ~F.coalesce(F.array_contains(b, ascii_lower(h["name"])), F.lit(True))))
+    old = lambda known: F.filter(stored, lambda h: ~F.coalesce(F.array_contains(known, ascii_lower(h["name"])), F.lit(False)))
+    return _once(new, lambda n: F.concat(_once(names(n), old), n))
 
 
 def _agrees(revisit: Column, response: Column) -> Column:
