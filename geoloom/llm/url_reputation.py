@@ -5,8 +5,10 @@ pages are judged by their host.  Labelled pages say how often a host delivers
 good pages, but most hosts have few labels.  So a host's rate is shrunk
 towards that of its registered domain, which is shrunk towards its suffix,
 which is shrunk towards the rate of all pages.  Each level is a beta prior
-for the one below, whose strength is estimated from the data.  A page is
-allowed unless its host is bad with high posterior probability.
+for the one below, whose strength is estimated from the data.  For domains and
+hosts it is limited, so that many sites that are much alike never outvote a
+bad one's own labels.  A page is allowed unless its host is bad with high
+posterior probability.
 """
 
 from __future__ import annotations
@@ -20,6 +22,9 @@ from geoloom.llm.text import ascii_lower
 
 # Suffixes of more than one label under which domains are registered; all others have one label.
 LONG_SUFFIXES = ("ac.uk", "co.jp", "co.uk", "com.au", "com.br", "gov.uk", "org.uk")
+# Pages that a prior counts for at most.  Against 30 good ones, 50 bad labels block a host at the default limits.
+SUFFIX_PRIOR = 1000.0
+SITE_PRIOR = 30.0
 
 
 def host_of(url: Column) -> Column:
@@ -60,12 +65,13 @@ def site_levels(host: Column) -> tuple[Column, Column]:
     return F.when(long, last(3)).otherwise(last(2)), F.when(long, last(2)).otherwise(last(1))
 
 
-def _shrunk(counts: DataFrame, level: str, prior: Column, above: list[str]) -> DataFrame:
+def _shrunk(counts: DataFrame, level: str, prior: Column, above: list[str], most: float) -> DataFrame:
     """Add ``{level}_a`` and ``{level}_b``: the beta posterior of each row of
     ``counts`` under a prior with mean ``prior``.
 
     The strength of the prior comes from the moments of the rates: the more
-    the rates scatter beyond what chance explains, the weaker it is.
+    the rates scatter beyond what chance explains, the weaker it is.  It counts
+    for ``most`` pages at most.
     """
     n, good = F.col("n"), F.col("good")
     spread = F.sum(F.pow(good - n * prior, 2) / n)
@@ -73,7 +79,7 @@ def _shrunk(counts: DataFrame, level: str, prior: Column, above: list[str]) -> D
     moments = counts.filter("n > 0").agg(
         spread.alias("seen"), F.sum(by_chance).alias("chance"), F.sum((n - 1) * by_chance).alias("weight")).first()
     between = max(0.0, (moments["seen"] or 0) - (moments["chance"] or 0)) / (moments["weight"] or 1)
-    strength = min(1000.0, max(2.0, 1 / between - 1 if between > 0 else 1000.0))
+    strength = min(most, max(2.0, 1 / between - 1 if between > 0 else most))
     return counts.select(
         *above, (good + strength * prior).alias(f"{level}_a"), (n - good + strength * (1 - prior)).alias(f"{level}_b"))
 
@@ -94,9 +100,9 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     total = suffixes.agg(*add).first()
     mean = lambda level: F.col(f"{level}_a") / (F.col(f"{level}_a") + F.col(f"{level}_b"))
     overall = F.lit(((total["good"] or 0) + 1) / ((total["n"] or 0) + 2))
-    suffixes = _shrunk(suffixes, "suffix", overall, ["suffix"])
-    domains = _shrunk(domains.join(suffixes, "suffix"), "domain", mean("suffix"), ["domain"])
-    return _shrunk(hosts.join(domains, "domain"), "host", mean("domain"), ["host", "domain", "suffix"])
+    suffixes = _shrunk(suffixes, "suffix", overall, ["suffix"], SUFFIX_PRIOR)
+    domains = _shrunk(domains.join(suffixes, "suffix"), "domain", mean("suffix"), ["domain"], SITE_PRIOR)
+    return _shrunk(hosts.join(domains, "domain"), "host", mean("domain"), ["host", "domain", "suffix"], SITE_PRIOR)
 
 
 def judged(pages: DataFrame, labels: DataFrame, rules: Mapping[str, str], key: str = "page_id", url: str = "url",

@@ -182,3 +182,15 @@ def test_url_verdicts(spark):
         ("good.com", "/x", None, "allow"), ("a.bad.com", "/x", None, "block"), ("x.example.net", "/en/1", "example.net/en/", "allow"),
         ("example.net", "/fr/1", "net/", "block"), ("", "", None, got[4][3])]
     assert got[5][:3] == ("", "", None) and got[6] == ("org", "/fr/", "org/fr/", "allow")
+
+
+@pytest.mark.parametrize("n", [2_500, 250_000])
+def test_bad_host_is_blocked_in_any_corpus(spark, n):
+    # Made-up hosts that are all alike, nine of ten pages good, and one with 50 bad pages.
+    i = F.col("id")
+    bad = i < 50
+    host = F.when(bad, "bad.org").otherwise(F.concat(F.lit("site"), F.floor(i / 10) % 25, F.lit(".com")))
+    pages = spark.range(n).select(i.alias("page_id"), F.concat(F.lit("http://"), host, F.lit("/x")).alias("url"))
+    labels = spark.range(n).select(i.alias("page_id"), F.when(bad, 0).otherwise((i % 10 > 0).cast("int")).alias("good"))
+    out = url_reputation.judged(pages, labels, {})
+    assert [r.host for r in out.filter("verdict = 'block'").select("host").distinct().collect()] == ["bad.org"]
