@@ -1,7 +1,8 @@
 """Mixing sources to target weights.
 
-Every source's documents are laid end to end and cut into blocks of equal
-length.  A source gets as many slots in the mix as its target asks for, and
+Every source's documents are laid end to end and cut into blocks whose lengths
+differ by one word at most.  A source gets as many slots in the mix as its
+target asks for, but at least one if it has words, and
 its slots are dealt to the output shards at random, so the counts of a source
 over the shards are one multinomial draw whose total is exact.  Slot ``k`` of
 a source takes the block that a pseudorandom permutation of the source's
@@ -83,13 +84,14 @@ def permuted(index: Column, n: Column, seed: Column) -> Column:
 def slots(sources: DataFrame, mix: Mix) -> DataFrame:
     """``source_no``, ``shard``, ``slot``, ``block``: which block fills each
     slot of the mix."""
-    n_slots = F.least(F.round(F.col("target") / mix.block_words).cast("long"), mix.max_passes * F.col("n_blocks"))
+    n_slots = F.round(F.col("target") / F.col("source_size") * F.col("n_blocks")).cast("long")
+    n_slots = F.greatest(F.lit(1), F.least(n_slots, mix.max_passes * F.col("n_blocks")))
     total = F.sum("n_slots").over(Window.partitionBy())
     chunk = 10_000
     # With a fixed number of partitions, few rows that grow to many are not put into one task.
     tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    runs = (sources.withColumn("n_slots", n_slots).withColumn("shards", F.ceil(total / mix.blocks_per_shard))
-            .filter("n_slots > 0")
+    runs = (sources.filter("target > 0")
+            .withColumn("n_slots", n_slots).withColumn("shards", F.ceil(total / mix.blocks_per_shard))
             .withColumn("run", F.explode(F.sequence(F.lit(0), F.expr(f"(n_slots - 1) div {chunk}"))))
             .repartition(tasks, "source_no", "run"))
     first = F.col("run") * chunk
@@ -137,12 +139,14 @@ def mixed(docs: DataFrame, mix: Mix = Mix(), key: str = "doc_id", text: str = "t
         source_targets(sizes, mix).withColumn("source_no", number)
         .withColumn("n_blocks", F.ceil(F.col("source_size") / mix.block_words)).coalesce(1))
     rows = cut_lineage(laid_out(sizes, sources, mix).select(
-        "doc_id", "source", "source_no", "size", "source_size", "target", "start"))
-    n = mix.block_words
-    block = F.explode(F.sequence(F.expr(f"start div {n}"), F.expr(f"(start + size - 1) div {n}")))
-    pieces = rows.filter("size > 0").withColumn("block", block)
-    begin = F.greatest(F.col("start"), F.col("block") * n)
-    end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * n)
+        "doc_id", "source", "source_no", "size", "source_size", "n_blocks", "target", "start"))
+    # The first ``longer`` blocks of a source have a word more than the others, which have ``n``.
+    pieces = rows.filter("size > 0").withColumns({"n": F.expr("source_size div n_blocks"), "longer": F.expr("source_size % n_blocks")})
+    block_of = lambda word: F.expr(f"greatest(({word}) div (n + 1), ({word} - longer) div n)")
+    block_start = lambda block: block * F.col("n") + F.least(block, F.col("longer"))
+    pieces = pieces.withColumn("block", F.explode(F.sequence(block_of("start"), block_of("start + size - 1"))))
+    begin = F.greatest(F.col("start"), block_start(F.col("block")))
+    end = F.least(F.col("start") + F.col("size"), block_start(F.col("block") + 1))
     pieces = pieces.withColumn("first_word", begin - F.col("start")).withColumn("n_words", end - begin)
     filled = slots(sources, mix)
     plan = pieces.join(filled, ["source_no", "block"]).select(

@@ -117,6 +117,16 @@ def test_source_mix(docs, odd_texts):
     assert source_mix.mixed(docs.limit(0), mix)[1].count() == 0
 
 
+def test_small_sources_get_their_share(spark):
+    docs = spark.createDataFrame([(i, "word " * n, s) for i, (s, n) in enumerate([("a", 20), ("b", 60), ("c", 1500), ("c", 500), ("d", 0)])],
+                                 "doc_id long, text string, source string")
+    plan, taken = source_mix.mixed(docs)
+    got = {r.doc_id: (r.taken, r.target) for r in taken.collect()}
+    assert got[0] == (40, 40) and got[1] == (120, 120) and got[4] == (0, 0)
+    assert abs(got[2][0] + got[3][0] - got[2][1]) <= 64
+    assert plan.groupBy("source", "slot").agg(F.sum("n_words").alias("n")).filter("n > 128").count() == 0
+
+
 def test_likelihood_beats_word_counts(spark, docs, odd_texts):
     learn = docs.withColumn("learn", F.col("doc_id") % 5 > 0)
     rows = likelihood.scored(learn, "learn", n_states=3, rounds=3).collect()
