@@ -7,13 +7,20 @@ columns; the last returns the mixed corpus in pieces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoloom.llm import decontamination, line_dedup, quality_rules, simhash, source_mix
 from geoloom.session import read_table, stored
 
 
+def row_key(docs: DataFrame) -> Column:
+    """The id of a document; without one, a number made from its whole row,
+    from 2**62 up and so behind the ids."""
+    made = F.xxhash64(*docs.columns).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    return F.coalesce(F.col("doc_id"), made)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
     return quality_rules.good_documents(docs)
@@ -26,9 +33,16 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of near copies.
+
+    Documents without an id are compared like all others and stay without one;
+    a group keeps one of them only if none of its documents has an id.  Of rows
+    that repeat as a whole, one is kept.
+    """
+    keyed = docs.withColumn("_key", row_key(docs))
+    groups = simhash.near_duplicates(keyed, "_key")
+    firsts = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_key"))
+    return keyed.join(firsts, "_key", "left_semi").select(docs.columns).distinct()
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,8 +52,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The mixed corpus: the text of each piece of a document in a slot."""
-    return source_mix.mixed_texts(docs)
+    """The mixed corpus: the text of each piece of a document in a slot.
+
+    The pieces of a document without an id have its :func:`row_key` as
+    ``doc_id``, so that they can be told from those of others.
+    """
+    return source_mix.mixed_texts(docs.withColumn("_key", row_key(docs)), key="_key")
 
 
 STAGES = [

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 
@@ -25,6 +26,18 @@ def test_stages_keep_columns(spark, sf001):
     assert stored(corpus_pipeline.STAGES[-1][1](spark, docs, sf001)).filter("text <> ''").count() > 0
 
 
+def test_near_copies_without_id_and_repeated_rows(spark):
+    # Made-up documents: two without an id that differ, copies of both kinds and a row that repeats as a whole.
+    text = [" ".join(f"word{random.Random(100 * k + i).randrange(999)}" for i in range(80)) for k in range(5)]
+    rows = [(None, text[0]), (None, text[1]), (None, text[1]), (7, text[2]), (7, text[2]), (8, text[3]), (9, text[3]), (None, text[3]), (10, text[4])]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string")
+    kept = stored(corpus_pipeline.drop_near_copies(spark, docs, ""))
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(
+        [(None, text[0]), (None, text[1]), (7, text[2]), (8, text[3]), (10, text[4])])
+    mixed = corpus_pipeline.mix_sources(spark, kept, "").select("doc_id").distinct().collect()
+    assert len(mixed) == 5 and {7, 8, 10} < {r.doc_id for r in mixed}
+
+
 def test_suffix_array():
     r = random.Random(1)
     for _ in range(300):
