@@ -9,7 +9,9 @@ many blocks finds them; the distance is then checked.
 Thousands of variants of one text can share their blocks.  Pairing them all
 would take the square of their number.  Such crowds are linked over hubs:
 each fingerprint joins the group of every value within half the distance of
-it, and two fingerprints share a group exactly if they are close enough.
+it, and two fingerprints share a group exactly if they are close enough.  An
+odd distance has no middle value, so there the groups are those of two values
+that differ in one bit.
 """
 
 from __future__ import annotations
@@ -68,7 +70,7 @@ def fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text", shing
 
 def close_pairs(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     """``a``, ``b``: links between the distinct ``print`` values that join all
-    those within ``max_bits`` bits, an even number.
+    those within ``max_bits`` bits.
 
     Pairs with few neighbours are listed; of a crowd, each member is linked
     to the smallest member of every hub it shares.
@@ -91,6 +93,12 @@ def close_pairs(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     crowd = keyed.filter(F.col("n") > CROWD).select("print").distinct()
     hubs = crowd.select("print", F.explode(F.array(*[F.lit(signed(f)).cast("long") for f in flips])).alias("flip"))
     hubs = hubs.select("print", F.col("print").bitwiseXOR(F.col("flip")).alias("hub"))
+    if max_bits % 2:
+        # A hub is named by the bit in which its two values differ and the rest, which they share.
+        pair = F.explode(F.array(*[F.struct(F.lit(i).alias("bit"), F.lit(signed(~(1 << i) & (1 << BITS) - 1)).cast("long").alias("rest"))
+                                   for i in range(BITS)]))
+        hubs = hubs.select("print", "hub", pair.alias("pair")).select(
+            "print", F.struct("pair.bit", F.col("hub").bitwiseAND(F.col("pair.rest")).alias("rest")).alias("hub")).distinct()
     first = hubs.groupBy("hub").agg(F.min("print").alias("b"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     met = hubs.join(first, "hub").select(F.col("print").alias("a"), "b").filter("a != b")
     return pairs.select("a", "b").unionByName(met).distinct()

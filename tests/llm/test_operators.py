@@ -117,6 +117,17 @@ def test_source_mix(docs, odd_texts):
     assert source_mix.mixed(docs.limit(0), mix)[1].count() == 0
 
 
+@pytest.mark.parametrize("bits", [1, 2, 3])
+def test_crowded_fingerprints_are_linked_at_every_distance(spark, monkeypatch, bits):
+    monkeypatch.setattr(simhash, "CROWD", 1)
+    r = random.Random(bits)
+    values = [r.getrandbits(63) for _ in range(20)]
+    far = [v ^ sum(1 << b for b in r.sample(range(63), bits + i % 2)) for i, v in enumerate(values)]
+    prints = spark.createDataFrame([(v,) for v in values + far], "print long")
+    found = {frozenset((x.a, x.b)) for x in simhash.close_pairs(prints, bits).collect()}
+    assert found == {frozenset(p) for i, p in enumerate(zip(values, far)) if i % 2 == 0}
+
+
 def test_small_sources_get_their_share(spark):
     docs = spark.createDataFrame([(i, "word " * n, s) for i, (s, n) in enumerate([("a", 20), ("b", 60), ("c", 1500), ("c", 500), ("d", 0)])],
                                  "doc_id long, text string, source string")
