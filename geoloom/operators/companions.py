@@ -2,7 +2,8 @@
 
 Points are bucketed on a grid whose cells are at least the distance limit
 wide and on time buckets as long as the time limit, so every qualifying pair
-lies in the same or a neighbouring bucket.  Each point is copied to the
+lies in the same or a neighbouring bucket.  Buckets widen in longitude towards
+the poles, band by band of latitude.  Each point is copied to the
 lexicographically non-negative half of its 27 neighbours (14 keys) and joined
 to the other side's own bucket: every unordered pair is produced exactly
 once, without a cartesian product and without a deduplicating shuffle.
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoloom.functions.geo import EARTH_RADIUS_M, haversine_m
@@ -20,37 +21,44 @@ from geoloom.functions.geo import EARTH_RADIUS_M, haversine_m
 # Half of the 3 x 3 x 3 neighbourhood, (0, 0, 0) included.
 HALF_NEIGHBOURS_3D = [
     (dx, dy, dt)
-    for dx in (-1, 0, 1)
     for dy in (-1, 0, 1)
+    for dx in (-1, 0, 1)
     for dt in (-1, 0, 1)
-    if (dx, dy, dt) >= (0, 0, 0)
+    if (dy, dx, dt) >= (0, 0, 0)
 ]
-# Most poleward latitude the longitude bucket width must cover.
-DEFAULT_MAX_LAT = 60.0
 
 
-def bucket_keys(points: DataFrame, dist_m: float, secs: int, max_lat: float) -> DataFrame:
-    """Add integer space-time bucket keys ``bx, by, bt``."""
-    metres_per_deg = math.pi * EARTH_RADIUS_M / 180.0
+def _band_height(dist_m: float) -> float:
     # 1% wider than the limit so rounding never splits a qualifying pair.
-    dlat = dist_m / metres_per_deg * 1.01
-    dlon = dlat / math.cos(math.radians(max_lat))
+    return math.degrees(dist_m / EARTH_RADIUS_M) * 1.01
+
+
+def lon_bucket(lon: Column, band: Column, dist_m: float) -> Column:
+    """The longitude bucket of ``lon`` in a band of latitude, wide enough for
+    pairs with the bands beside it."""
+    lat = F.least(F.lit(90.0), (F.greatest(F.abs(band), F.abs(band + 1)) + 1) * _band_height(dist_m))
+    half = F.least(F.lit(1.0), math.sin(dist_m / EARTH_RADIUS_M / 2) / F.greatest(F.lit(1e-12), F.cos(F.radians(lat))))
+    return F.floor(lon / (F.degrees(2 * F.asin(half)) * 1.01)).cast("long")
+
+
+def bucket_keys(points: DataFrame, dist_m: float, secs: int) -> DataFrame:
+    """Add integer space-time bucket keys ``bx, by, bt``."""
+    points = points.withColumn("by", F.floor(F.col("lat") / _band_height(dist_m)).cast("long"))
     return points.withColumns({
-        "bx": F.floor(F.col("lon") / dlon).cast("long"),
-        "by": F.floor(F.col("lat") / dlat).cast("long"),
+        "bx": lon_bucket(F.col("lon"), F.col("by"), dist_m),
         "bt": F.floor(F.col("t") / F.lit(max(secs, 1))).cast("long"),
     })
 
 
 def companion_pairs(points: DataFrame, dist_m: float, secs: int, id_col: str = "person_id",
-                    hit_col: str = "hit_id", max_lat: float = DEFAULT_MAX_LAT) -> DataFrame:
+                    hit_col: str = "hit_id") -> DataFrame:
     """Unordered pairs of rows of different ids within ``dist_m`` metres
     (haversine) and ``secs`` seconds, limits inclusive.
 
     Columns: ``hit_a < hit_b``, ``person_a``, ``person_b``, ``dist_m``,
     ``dt_s`` (absolute) and each side's time ``t_a``, ``t_b``.
     """
-    keyed = bucket_keys(points.select(hit_col, id_col, "lon", "lat", "t"), dist_m, secs, max_lat)
+    keyed = bucket_keys(points.select(hit_col, id_col, "lon", "lat", "t"), dist_m, secs)
     offs = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dt).alias("dt"))
                      for dx, dy, dt in HALF_NEIGHBOURS_3D])
     a = keyed.select(
@@ -59,7 +67,7 @@ def companion_pairs(points: DataFrame, dist_m: float, secs: int, id_col: str = "
         "bx", "by", "bt", F.explode(offs).alias("o"),
     ).select(
         "h1", "p1", "x1", "y1", "t1",
-        (F.col("bx") + F.col("o.dx")).alias("bx"),
+        (lon_bucket(F.col("x1"), F.col("by") + F.col("o.dy"), dist_m) + F.col("o.dx")).alias("bx"),
         (F.col("by") + F.col("o.dy")).alias("by"),
         (F.col("bt") + F.col("o.dt")).alias("bt"),
         ((F.col("o.dx") == 0) & (F.col("o.dy") == 0) & (F.col("o.dt") == 0)).alias("same"),

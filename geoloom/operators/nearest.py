@@ -23,7 +23,7 @@ NEIGHBOURS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
 
 def nearest_target(points: DataFrame, keys: list[str], targets: DataFrame, target_id: str,
-                   start_cell_deg: float = 0.005, max_lat: float = 60.0, max_rounds: int = 14) -> DataFrame:
+                   start_cell_deg: float = 0.005, max_rounds: int = 14) -> DataFrame:
     """For each point row ``(keys, lon, lat)``, the nearest target
     ``(target_id, lon, lat)`` by haversine distance, ties to the lowest id.
 
@@ -37,11 +37,13 @@ def nearest_target(points: DataFrame, keys: list[str], targets: DataFrame, targe
     cell = start_cell_deg
     for _ in range(max_rounds):
         # Any target outside the block is at least one cell away in
-        # latitude or longitude; the gap shrinks with cos(latitude).
-        gap = 0.99 * EARTH_RADIUS_M * math.radians(cell) * math.cos(math.radians(max_lat))
+        # latitude or longitude; the gap is the way to the nearest point of
+        # the meridian one cell away, which shrinks with the point's latitude.
+        away = math.sin(math.radians(min(cell, 90.0)))
+        gap = 0.99 * EARTH_RADIUS_M * F.asin(away * F.cos(F.radians("lat")))
         if cell >= 360:
             # A block this wide holds every target on the globe.
-            gap = float("inf")
+            gap = F.lit(float("inf"))
         t = tg.select("*", F.floor(F.col("_tx") / cell).cast("long").alias("gx"),
                       F.floor(F.col("_ty") / cell).cast("long").alias("gy"))
         q = remaining.select(*keys, "lon", "lat", F.explode(offs).alias("o")).select(
@@ -49,9 +51,9 @@ def nearest_target(points: DataFrame, keys: list[str], targets: DataFrame, targe
             (F.floor(F.col("lon") / cell).cast("long") + F.col("o.dx")).alias("gx"),
             (F.floor(F.col("lat") / cell).cast("long") + F.col("o.dy")).alias("gy"))
         j = q.join(t, ["gx", "gy"]).withColumn("dist_m", haversine_m("lon", "lat", "_tx", "_ty"))
-        best = j.groupBy(*keys).agg(F.min(F.struct("dist_m", "_tid")).alias("b"))
-        best = best.select(*keys, F.col("b._tid").alias(target_id), F.col("b.dist_m").alias("dist_m"))
-        done = cut_lineage(best.filter(F.col("dist_m") < gap))
+        best = j.groupBy(*keys).agg(F.min(F.struct("dist_m", "_tid")).alias("b"), F.min(gap).alias("gap"))
+        best = best.filter(F.col("b.dist_m") < F.col("gap"))
+        done = cut_lineage(best.select(*keys, F.col("b._tid").alias(target_id), F.col("b.dist_m").alias("dist_m")))
         found.append(done)
         remaining = cut_lineage(remaining.join(done.select(*keys), keys, "left_anti"))
         if remaining.limit(1).count() == 0:

@@ -14,6 +14,7 @@ from geoloom.functions.geo import COS_CITY_LAT, EARTH_RADIUS_M, METRES_PER_DEGRE
 from geoloom.operators.companions import companion_pairs
 from geoloom.operators.dbscan import dbscan
 from geoloom.operators.layout import hash_tiles, quadtree_leaves, size_balance, str_tiles
+from geoloom.operators.nearest import nearest_target
 from geoloom.operators.trajectory import sharp_turns, stay_points
 
 
@@ -172,3 +173,15 @@ def test_hash_layout_balance(spark):
     assert r.n_partitions == 8 and r.n_nonempty == 8
     assert r.mean_size == pytest.approx(n / 8)
     assert r.min_size <= r.mean_size <= r.max_size
+
+
+def test_neighbours_near_the_pole(spark):
+    r = random.Random(5)
+    rows = [(i, f"p{i}", 10 + r.random() * 0.05, 85 + r.random() * 0.005, 0) for i in range(150)]
+    df = spark.createDataFrame(rows, "hit_id long, person_id string, lon double, lat double, t long")
+    want = sorted((a[0], b[0]) for a in rows for b in rows if a[0] < b[0] and hav(a[2], a[3], b[2], b[3]) <= 100)
+    assert want and sorted((x.hit_a, x.hit_b) for x in companion_pairs(df, 100.0, 60).collect()) == want
+    # The first target is north, in the next cell; the second is nearer, but two cells east.
+    targets = spark.createDataFrame([(1, 10.0025, 85.0049), (2, 10.0101, 85.0025)], "poi long, lon double, lat double")
+    point = spark.createDataFrame([(1, 10.0001, 85.0025)], "k long, lon double, lat double")
+    assert [x.poi for x in nearest_target(point, ["k"], targets, "poi").collect()] == [2]
