@@ -34,11 +34,12 @@ def slices(batch: pa.RecordBatch, column: int, size: int = 4_000_000) -> Iterato
         first = last
 
 
-def lower_words(array: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def lower_words(array: pa.Array, apart: np.ndarray = _IS_BLANK) -> tuple[pa.Array, np.ndarray]:
     """The words of all rows with A-Z in lower case, and how many each row
-    has.  Words are runs of bytes other than ASCII white space."""
+    has.  Words are runs of bytes other than those that ``apart`` marks: ASCII
+    white space, unless given."""
     data, ends = column_bytes(array)
-    solid = ~_IS_BLANK[data]
+    solid = ~apart[data]
     new_row = np.zeros(len(data) + 1, bool)
     new_row[ends] = True
     new_row[0] = True

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoloom.llm import decontamination, likelihood, line_dedup, quality_rules, repeated_text, simhash, source_mix, url_reputation
+from geoloom.llm import (
+    decontamination, lexical_search, likelihood, line_dedup, loops, minhash, quality_rules, repeated_text, simhash, source_mix,
+    url_reputation)
 from geoloom.session import read_table
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -75,3 +77,28 @@ def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     learn = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 != 0
     return likelihood.scored(docs.withColumn("learn", learn), "learn").select(
         "doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document the group of documents that share most of its word
+    shingles, and whether it is the one to keep."""
+    return minhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def documents_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.best_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def loop_report(docs: DataFrame) -> DataFrame:
+    """Per document (``doc_id``, ``text``) how many passages repeat themselves,
+    the one with most repeats, and digests of all of them and of the text
+    without the repeats."""
+    found = docs.select("doc_id", loops.without_loops(F.col("text")).alias("found")).select("doc_id", "found.runs", "found.text")
+    more = lambda a, b: a["length"] * b["period"] > b["length"] * a["period"]
+    top = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, r: F.when(more(r, best), r).otherwise(best))
+    line = lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    return found.withColumn("top", top).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))

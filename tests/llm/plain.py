@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -121,3 +122,47 @@ def source_targets(sizes: dict, share: float = 1.5, most: float = 2.0) -> dict:
         if not over:
             return t
         full |= over
+
+
+def repeating_passages(ws: list, least: int, repeats: int) -> list[tuple[int, int, int]]:
+    """Start, length and smallest period of every run, by testing each period."""
+    found = {}
+    for q in range(1, len(ws) // repeats + 1):
+        i = 0
+        while i + q < len(ws):
+            j = i
+            while j + q < len(ws) and ws[j] == ws[j + q]:
+                j += 1
+            if j - i + q >= max(least, repeats * q):
+                found.setdefault((i, j - i + q), q)
+            i = j + 1
+    return sorted(((s, n, q) for (s, n), q in found.items()), key=lambda r: (r[0], r[2]))
+
+
+def shingle_components(docs: dict[int, str | None], percent: int = 85) -> dict[int, tuple]:
+    sets = {}
+    for d, t in docs.items():
+        ws = WORD.findall((t or "").translate(LOWER))
+        sets[d] = {tuple(ws[i:i + 3]) for i in range(max(1, len(ws) - 2))} if ws else set()
+    root = {d: d for d in docs}
+    for a in sorted(docs):
+        for b in sorted(docs):
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = {d: low if r == high else r for d, r in root.items()}
+    return {d: (len(sets[d]), root[d], root[d] == d) for d in docs}
+
+
+def best_documents(docs: dict[int, str | None], question: str, k: int) -> list[tuple[int, int, int]]:
+    split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (t or "").translate(LOWER))
+    terms = {d: Counter(split(t)) for d, t in docs.items() if split(t)}
+    n_docs, n_terms = len(terms), sum(sum(c.values()) for c in terms.values())
+    held = Counter(x for c in terms.values() for x in c)
+    scores = []
+    for d, c in terms.items():
+        m = 100 - 25 + 25 * sum(c.values()) * n_docs // n_terms
+        score = sum(math.floor(1000 * math.log((2 * n_docs + 2) / (2 * held[x] + 1))) * (10**9 * c[x] // (1000 * c[x] + 12 * m))
+                    for x in split(question) if c[x])
+        if score > 0:
+            scores.append((-score, d))
+    return [(i + 1, d, -s) for i, (s, d) in enumerate(sorted(scores)[:k])]
