@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+@pytest.fixture(scope="session")
 def data_root() -> str:
     # Folder holding sf0.001, sf0.01 and sf0.1; required, no default.
     return os.environ["TEST_DATA_DIR"]
@@ -33,13 +34,13 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sf001() -> str:
-    return os.path.join(data_root(), "sf0.001")
+def sf001(data_root) -> str:
+    return os.path.join(data_root, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def sf01() -> str:
-    return os.path.join(data_root(), "sf0.01")
+def sf01(data_root) -> str:
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture
