@@ -12,7 +12,8 @@ from geoloom.operators.grid import CITY_GRID, cells_met_by_geometry, geometry_me
 from geoloom.operators.joins import join_boxes, join_reference
 from geoloom.sources.osm import load_areas
 from geoloom.sources.query_files import load_lines, st_windows
-from geoloom.sources.standard import EVENT_COLUMNS, EVENT_IDENTITY, load_events, load_trajectories
+from geoloom.session import read_table
+from geoloom.sources.standard import EVENT_COLUMNS, EVENT_IDENTITY, event_quarantine, load_events, load_trajectories
 
 DAYS_IN_MONTH = 30
 
@@ -233,3 +234,8 @@ def kdb_layout_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         # The one-row quality table is attached to every tile row.
         outs.append(b.withColumn("_one", F.lit(1)).join(q.withColumn("_one", F.lit(1)), "_one").drop("_one"))
     return outs[0].unionByName(outs[1]).withColumn("tile", F.col("tile").cast("long"))
+
+
+def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored events that the ingest rejects, each with the reason."""
+    return event_quarantine(read_table(spark, data_dir, "std_events"))

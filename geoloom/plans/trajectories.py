@@ -19,7 +19,8 @@ from geoloom.operators.clip import clip_piece_sql, clip_to_boxes, visits
 from geoloom.operators.grid import CITY_GRID, cells_met_by_polyline, segments_sql, slot_range, with_micro_points
 from geoloom.operators.joins import join_boxes
 from geoloom.sources.query_files import load_lines, st_windows
-from geoloom.sources.standard import explode_points, load_trajectories
+from geoloom.session import read_table
+from geoloom.sources.standard import explode_points, load_trajectories, trajectory_quarantine
 
 KEYS = ["entity_id", "trip_start"]
 HOURS_IN_MONTH = 720
@@ -213,3 +214,8 @@ def trip_trim_to_window(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = clip_to_boxes(c, keys, ("wx0", "wy0", "wx1", "wy1"), ("t0", "t1"))
     v = visits(pieces, keys)
     return v.select(*keys, "visit", F.col("t_in").cast("double"), F.col("t_out").cast("double"), "length_m")
+
+
+def rejected_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points and whole trajectories that the ingest drops, each with the reason."""
+    return trajectory_quarantine(read_table(spark, data_dir, "std_trajectories"))

@@ -12,7 +12,8 @@ from geoloom.functions.geo import haversine_m
 from geoloom.operators.profile import approx_quantiles
 from geoloom.operators.sequence import sequence_within
 from geoloom.session import read_table, shared_folder
-from geoloom.sources.search_hits import camera_passages, passage_attributes, passages, read_search_hits, stream_search_hits
+from geoloom.sources.search_hits import (
+    camera_passages, passage_attributes, passage_quarantine, passages, read_search_hits, stream_search_hits)
 from geoloom.streaming.running_counts import count_passages, hourly_flow
 
 # Speed above which consecutive passages are impossible for one vehicle, m/s.
@@ -84,3 +85,8 @@ def camera_hourly_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{shared_folder(spark)}/{uuid.uuid4().hex}"
     count_passages(camera_passages(stream_search_hits(spark, data_dir)), folder).awaitTermination()
     return hourly_flow(spark, folder)
+
+
+def rejected_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Camera passages that the ingest drops, each with the reason."""
+    return passage_quarantine(read_search_hits(spark, data_dir), read_table(spark, data_dir, "camera_sites"))

@@ -22,6 +22,10 @@ from geoloom.session import TABLE_SUFFIX, read_table
 SECONDS_PATTERN = r"^[0-9]{10}$"
 MILLIS_PATTERN = r"^[0-9]{13}$"
 DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# White space around values, and numbers as the export writes them.
+BLANKS = " \t\n\x0b\x0c\r"
+NUMBER_PATTERN = r"^[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?$"
+WHOLE_PATTERN = r"^[-+]?[0-9]+$"
 # Vehicle ids the cameras emit when the plate could not be read.
 UNKNOWN_VEHICLE = "UNKNOWN"
 
@@ -67,12 +71,15 @@ def source_fields(hits: DataFrame) -> DataFrame:
 
 def _sighting_rows(hits: DataFrame) -> DataFrame:
     src = source_fields(hits.filter(F.col("_index").startswith("sighting")))
+    trimmed = lambda c: F.btrim(F.col(c), F.lit(BLANKS))
+    # A cast alone would also take texts such as 44.1d.
+    number = lambda c, pattern, kind: F.when(trimmed(c).rlike(pattern), trimmed(c).try_cast(kind))
     return src.select(
         F.col("_id").alias("hit_id"),
-        F.trim(F.col("zjhm")).alias("person_id"),
-        F.expr("try_cast(dqjd AS double)").alias("lon"),
-        F.expr("try_cast(dqwd AS double)").alias("lat"),
-        F.expr("try_cast(gxsj AS bigint)").alias("t"),
+        trimmed("zjhm").alias("person_id"),
+        number("dqjd", NUMBER_PATTERN, "double").alias("lon"),
+        number("dqwd", NUMBER_PATTERN, "double").alias("lat"),
+        number("gxsj", WHOLE_PATTERN, "bigint").alias("t"),
         "zjhm", "dqwd", "dqjd", "gxsj",
     )
 
