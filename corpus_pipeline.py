@@ -27,8 +27,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the lines that many of them share."""
-    cut = line_dedup.without_shared_lines(docs).withColumn("text", F.col("_lines.text"))
+    """Documents without the lines that many of them share.
+
+    Documents without an id count by their :func:`row_key` and lose lines like
+    all others.
+    """
+    cut = line_dedup.without_shared_lines(docs.withColumn("_key", row_key(docs)), "_key").withColumn("text", F.col("_lines.text"))
     return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
@@ -46,8 +50,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that do not give benchmark items away."""
-    found = decontamination.with_contamination(docs, read_table(spark, data_dir, "benchmark"))
+    """Documents, with or without an id, that do not give benchmark items away."""
+    keyed = docs.withColumn("_key", row_key(docs))
+    found = decontamination.with_contamination(keyed, read_table(spark, data_dir, "benchmark"), "_key")
     return found.filter("NOT _found.contaminated").select(docs.columns)
 
 

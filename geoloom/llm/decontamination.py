@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoloom.llm.text import ascii_lower
+from geoloom.llm.text import ascii_lower, numbered
 
 WINDOW = 13
 GRAM = 7
@@ -93,6 +93,8 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     are each checked against the hits of all of them; a row without a key is
     never hit.  Repeated items count once.
     """
+    columns = docs.columns
+    docs, key, text = numbered(docs, key, text)
     items = benchmark.select(F.col(item).cast("string").alias("item"), plain_words(F.col(item_text)).alias("words"))
     items = items.filter(F.size("words") > 0).distinct()
     lengths = items.filter(F.size("words") < WINDOW).select(F.size("words").alias("n")).distinct().collect()
@@ -114,4 +116,4 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
         F.size(ws).cast("long").alias("n_words"), F.col("_hit").alias("n_hit"),
         F.coalesce(names, F.array().cast("array<string>")).alias("items"),
         ((F.col("_hit") > 0) & (100 * F.col("_hit") >= min_percent * F.size(ws))).alias("contaminated"),
-    ).alias("_found"))
+    ).alias("_found")).toDF(*columns, "_found")

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from geoloom.llm.arrow_text import column_bytes
 from geoloom.llm.suffix_array import permuted_common_prefixes, suffix_array
+from geoloom.llm.text import numbered
 from geoloom.session import stored
 
 LENGTH = 100
@@ -239,6 +240,8 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     Rows without a key stay whole and nothing is removed on their account.
     All columns are kept.
     """
+    columns = docs.columns
+    docs, key, text = numbered(docs, key, text)
     read = F.coalesce(F.col(text), F.lit("")).cast("binary")
     texts = docs.filter(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), read.alias("bytes"))
     found = repeated_spans(texts).groupBy(F.col("doc").alias("_doc")).agg(F.collect_list(F.struct("start", "size")).alias("_spans"))
@@ -247,4 +250,4 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     none = F.array().cast("array<struct<start:int,size:int>>")
     joined = joined.select(*[docs[c] for c in docs.columns], "_bytes", F.coalesce("_spans", none).alias("_spans"))
     result = T.StructType.fromDDL(f"_unique struct<{RESULT}>")
-    return joined.mapInArrow(_removed, T.StructType(docs.schema.fields + result.fields))
+    return joined.mapInArrow(_removed, T.StructType(docs.schema.fields + result.fields)).toDF(*columns, "_unique")

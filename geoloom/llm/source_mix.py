@@ -148,10 +148,11 @@ def mixed(docs: DataFrame, mix: Mix = Mix(), key: str = "doc_id", text: str = "t
     begin = F.greatest(F.col("start"), block_start(F.col("block")))
     end = F.least(F.col("start") + F.col("size"), block_start(F.col("block") + 1))
     pieces = pieces.withColumn("first_word", begin - F.col("start")).withColumn("n_words", end - begin)
-    filled = slots(sources, mix)
+    # Spark cannot foresee how many slots a source gets and would broadcast them at any size.
+    filled = slots(sources, mix).hint("merge")
     plan = pieces.join(filled, ["source_no", "block"]).select(
         "shard", "slot", "source", "doc_id", "first_word", "n_words")
-    uses = filled.groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("uses"))
+    uses = filled.groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("uses")).hint("merge")
     taken = (pieces.join(uses, ["source_no", "block"]).groupBy("source_no", "start")
              .agg(F.sum(F.col("n_words") * F.col("uses")).alias("taken")))
     # A row with words starts where no other row of its source does.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The ASCII white space that separates words: space, tab, line ends, \v, \f.
@@ -40,3 +42,14 @@ def once(*columns: Column) -> Column:
     repeats costly ones.  It does not copy what a generator gives.
     """
     return F.inline(F.array(F.struct(*columns)))
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def numbered(docs: DataFrame, *names: str) -> tuple[DataFrame, ...]:
+    """``docs`` with its columns named by number, so that none has a name that
+    a step gives to a column of its own, and the new names of ``names``."""
+    return docs.toDF(*[f"c{i}" for i in range(len(docs.columns))]), *[f"c{docs.columns.index(n)}" for n in names]

@@ -59,6 +59,41 @@ def test_shared_lines(docs, odd_texts):
     assert line_dedup.without_shared_lines(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("common", [0.001, 0.2, 2.0])
+def test_line_runs_over_days(spark, scratch, monkeypatch, common):
+    """Runs that are merged several times, stored and loaded again hold what a
+    count of all lines gives, and common lines are dropped like others."""
+    monkeypatch.setattr(line_dedup, "COMMON_SHARE", common)
+    r = random.Random(4)
+    pairs = {(d, f"line {int(r.paretovariate(0.7)) % 40}") for d in range(300) for _ in range(5)} | {(d, "in every document") for d in range(300)}
+    held = {}
+    for d, x in pairs:
+        held.setdefault(x, set()).add(d)
+    frame = spark.createDataFrame([(d, x.encode()) for d, x in pairs], "doc long, line binary").cache()
+    runs = line_dedup.LineRuns(4)
+    for day in (1, 3, 0, 2, 4):
+        runs.add(frame.filter(F.col("doc") % 7 == day))
+    assert len(runs.levels) == 3
+    runs.save(f"{scratch}/runs")
+    later = line_dedup.LineRuns.load(spark, f"{scratch}/runs", 4)
+    for day in (6, 5):
+        later.add(frame.filter(F.col("doc") % 7 == day))
+    got = {bytes(x.line).decode(): x.holder for x in later.shared().collect()}
+    assert got == {x: max(docs) for x, docs in held.items() if len(docs) >= 3}
+    gone = {(x.doc, bytes(line).decode()) for x in line_dedup.dropped_lines(frame, later.shared()).collect() for line in x.dropped}
+    assert gone == {(d, x) for d, x in pairs if x in got and d != got[x]}
+
+
+def test_columns_with_the_names_of_inner_ones(spark, docs, odd_texts):
+    """Columns that are named like an operator's own do no harm."""
+    names = "_words _occur _hit hits _drop _every _kept dropped doc line _bytes _spans _doc size c0 c1 _f".split()
+    clash = docs.select("doc_id", "text", *[F.lit(i).alias(n) for i, n in enumerate(names)])
+    items = spark.createDataFrame([(1, plain_passage(odd_texts))], "item_id long, text string")
+    for out in (line_dedup.without_shared_lines(clash), repeated_text.without_repeats(clash), decontamination.with_contamination(clash, items)):
+        row = out.filter("doc_id = 10").first()
+        assert [row[n] for n in names] == list(range(len(names))) and out.count() == len(odd_texts)
+
+
 def test_quality_measures(docs, odd_texts):
     got = quality_rules.judged(repeated(docs)).collect()
     want = {k: plain.quality_measures(t) for k, t in odd_texts.items()}

@@ -38,6 +38,17 @@ def test_near_copies_without_id_and_repeated_rows(spark):
     assert len(mixed) == 5 and {7, 8, 10} < {r.doc_id for r in mixed}
 
 
+def test_documents_without_id_lose_lines_and_benchmark_items(spark, sf001):
+    # Made-up documents without an id: three share a line, one is a benchmark item.
+    prose = lambda k: " ".join(f"word{random.Random(50 * k + i).randrange(999)}" for i in range(60))
+    item = read_table(spark, sf001, "benchmark").filter("length(text) > 200").first().text
+    rows = [(None, f"{prose(k)}\nAll rights reserved by nobody", "s", 90) for k in range(3)] + [(None, item, "s", 90), (4, prose(9), "s", 90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    cut = stored(corpus_pipeline.drop_shared_lines(spark, docs, sf001))
+    assert sum("rights" in r.text for r in cut.collect()) == 1
+    assert item not in {r.text for r in corpus_pipeline.drop_contaminated(spark, cut, sf001).collect()}
+
+
 def test_suffix_array():
     r = random.Random(1)
     for _ in range(300):
