@@ -1,98 +1,110 @@
-"""Density clusters (DBSCAN) as grid joins and iterated label propagation.
-
-1. Neighbour pairs within ``eps`` come from a grid self-join with ``eps``
-   cells (each point copied to half of its 3 x 3 neighbourhood).
-2. Core points have at least ``min_points`` neighbours, themselves included.
-3. Clusters are connected components of the core-core graph, found by
-   min-label propagation with pointer jumping; each round is a join and an
-   aggregation, the lineage is cut between rounds, and the loop stops when
-   no label changes (an error after ``max_rounds``).
+"""Density clusters (DBSCAN) as a graph of small cells.
+
+The cells are so small that two points of one cell are always neighbours.  A
+cell with ``min_points`` points or more thus has core points only, and all core
+points of a cell are in one cluster.  So cells are linked instead of points,
+and a spot with very many points costs no more than they are:
+
+1. The few points of sparse cells count their neighbours one by one.
+2. Two cells are linked if they have core points within ``eps_m``.  The boxes
+   around their points decide most cases: if even the farthest corners are near
+   enough, the cells are linked, and if the nearest are not, they are apart.
+   Where neither holds, the boxes are cut in four, until all are decided.
+3. Clusters are the connected components of the cells.
 4. Border points join the neighbouring cluster with the lowest label.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from itertools import product
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoloom.functions.geo import COS_CITY_LAT, METRES_PER_DEGREE
+from geoloom.operators.components import components
 from geoloom.session import cut_lineage
 
-HALF_NEIGHBOURS_2D = [(0, 0), (0, 1), (1, -1), (1, 0), (1, 1)]
-
-
-def neighbour_pairs(points: DataFrame, eps_m: float, id_col: str = "hit_id") -> DataFrame:
-    """Directed pairs ``(a, b)`` of distinct points within ``eps_m`` metres
-    on the city plane (both directions)."""
-    kx = METRES_PER_DEGREE * COS_CITY_LAT
-    ky = METRES_PER_DEGREE
-    p = points.select(
-        F.col(id_col).alias("id"),
-        (F.col("lon") * kx).alias("x"),
-        (F.col("lat") * ky).alias("y"),
-    ).withColumns({
-        "cx": F.floor(F.col("x") / eps_m).cast("long"),
-        "cy": F.floor(F.col("y") / eps_m).cast("long"),
-    })
-    offs = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in HALF_NEIGHBOURS_2D])
-    a = p.select(F.col("id").alias("a"), F.col("x").alias("xa"), F.col("y").alias("ya"),
-                 "cx", "cy", F.explode(offs).alias("o")).select(
-        "a", "xa", "ya", (F.col("cx") + F.col("o.dx")).alias("cx"), (F.col("cy") + F.col("o.dy")).alias("cy"),
-        ((F.col("o.dx") == 0) & (F.col("o.dy") == 0)).alias("same"))
-    b = p.select(F.col("id").alias("b"), F.col("x").alias("xb"), F.col("y").alias("yb"), "cx", "cy")
-    j = a.join(b, ["cx", "cy"]).filter((~F.col("same")) | (F.col("a") < F.col("b")))
-    j = j.filter(F.sqrt(F.pow(F.col("xa") - F.col("xb"), 2) + F.pow(F.col("ya") - F.col("yb"), 2)) <= eps_m)
-    und = j.select("a", "b")
-    return und.unionByName(und.select(F.col("b").alias("a"), F.col("a").alias("b")))
-
-
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 60) -> DataFrame:
-    """Label each vertex ``v`` with the smallest vertex id of its component.
-
-    ``vertices(v)``, ``edges(a, b)`` directed both ways.  Each round takes the
-    minimum label over a vertex and its neighbours, then jumps each label to
-    its own label (pointer jumping), which roughly halves path lengths.
-    """
-    labels = vertices.select("v", F.col("v").alias("label"))
-    for _ in range(max_rounds):
-        nb = edges.join(labels.withColumnRenamed("v", "b"), "b").select(F.col("a").alias("v"), "label")
-        m = labels.unionByName(nb).groupBy("v").agg(F.min("label").alias("label"))
-        jumped = m.join(m.select(F.col("v").alias("label"), F.col("label").alias("l2")), "label", "left")
-        new = jumped.select("v", F.least(F.col("label"), F.coalesce(F.col("l2"), F.col("label"))).alias("label"))
-        new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "v").filter(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+# Cells that can hold points within a cell's diagonal of a point.
+REACH = [(dx, dy) for dx, dy in product(range(-2, 3), repeat=2) if abs(dx) + abs(dy) < 4]
+# A cell's number is ``COLUMN`` times its column plus its row.
+COLUMN = 1 << 32
+
+
+def _around(rows: DataFrame, reach: list[tuple[int, int]], out: str) -> DataFrame:
+    """``rows`` once for each cell in reach of their ``cell``."""
+    return rows.withColumn(out, F.explode(F.array(*[F.col("cell") + F.lit(dx * COLUMN + dy) for dx, dy in reach])))
+
+
+def _near(some: DataFrame, points: DataFrame, eps_m: float) -> DataFrame:
+    """Pairs of ``some`` points (``id``) and all ``points`` in ``eps_m``."""
+    other = points.select(F.col("cell").alias("at"), F.col("x").alias("ox"), F.col("y").alias("oy"), *[c for c in points.columns if c == "label"])
+    distance = F.sqrt(F.pow(F.col("x") - F.col("ox"), 2) + F.pow(F.col("y") - F.col("oy"), 2))
+    return _around(some.select("id", "x", "y", "cell"), REACH, "at").join(other, "at").filter(distance <= eps_m)
+
+
+def _boxes(core: DataFrame, side: float, level: int) -> DataFrame:
+    """The boxes around the core points of each part of a cell, which is cut
+    ``level`` times in both directions; ``up_x`` and ``up_y`` name the part of
+    the level before."""
+    part = lambda c: F.floor(F.col(c) / (side / 2**level))
+    return core.groupBy("cell", part("x").alias("px"), part("y").alias("py")).agg(
+        F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1")).withColumns(
+        {"up_x": F.floor(F.col("px") / 2), "up_y": F.floor(F.col("py") / 2)})
+
+
+def linked_cells(core: DataFrame, side: float, eps_m: float) -> DataFrame:
+    """``a``, ``b``: the pairs of cells with core points within ``eps_m``."""
+    half = [o for o in REACH if o > (0, 0)]
+    named = lambda boxes, s: boxes.select(*[F.col(c).alias(f"{s}_{c}") for c in boxes.columns])
+    boxes = _boxes(core, side, 0)
+    open_pairs = named(_around(boxes, half, "to"), "a").join(named(boxes, "b"), F.col("a_to") == F.col("b_cell"))
+    gap = lambda c: F.greatest(F.lit(0.0), F.col(f"b_{c}0") - F.col(f"a_{c}1"), F.col(f"a_{c}0") - F.col(f"b_{c}1"))
+    span = lambda c: F.greatest(F.col(f"b_{c}1") - F.col(f"a_{c}0"), F.col(f"a_{c}1") - F.col(f"b_{c}0"))
+    within = lambda d: F.sqrt(F.pow(d("x"), 2) + F.pow(d("y"), 2)) <= eps_m
+    found: list[DataFrame] = []
+    level = 0
+    while True:
+        pairs = cut_lineage(open_pairs.filter(within(gap)).withColumn("linked", within(span)))
+        found.append(pairs.filter("linked").select("a_cell", "b_cell").distinct())
+        pairs = pairs.join(found[-1], ["a_cell", "b_cell"], "left_anti")
+        if pairs.isEmpty():
+            return reduce(DataFrame.unionByName, found).select(F.col("a_cell").alias("a"), F.col("b_cell").alias("b"))
+        level += 1
+        boxes = _boxes(core, side, level)
+        pairs = pairs.select(*[F.col(f"{s}_{c}").alias(f"{s}_{to}") for s in "ab" for c, to in (("cell", "cell"), ("px", "up_x"), ("py", "up_y"))])
+        open_pairs = pairs.join(named(boxes, "a"), ["a_cell", "a_up_x", "a_up_y"]).join(named(boxes, "b"), ["b_cell", "b_up_x", "b_up_y"])
 
 
 def dbscan(points: DataFrame, eps_m: float, min_points: int, keep: int | None = None,
            id_col: str = "hit_id") -> DataFrame:
     """DBSCAN members ``(hit_id, cluster, is_core)``.
 
-    A cluster's label is its lowest core id; border points take the lowest
-    neighbouring label; noise gives no rows.  With ``keep``, only the
-    ``keep`` largest clusters are returned (ties to the lower label).
+    A core point has at least ``min_points`` points within ``eps_m`` metres on
+    the city plane, itself included.  A cluster's label is its lowest core id;
+    border points take the lowest neighbouring label; noise gives no rows.
+    With ``keep``, only the ``keep`` largest clusters are returned (ties to the
+    lower label).
     """
-    # Reused by every round below, so materialised once.
-    pairs = cut_lineage(neighbour_pairs(points, eps_m, id_col))
-    counts = pairs.groupBy("a").agg((F.count(F.lit(1)) + 1).alias("n"))
-    ids = points.select(F.col(id_col).alias("v"))
-    core = ids.join(counts.withColumnRenamed("a", "v"), "v", "left").filter(
-        F.coalesce(F.col("n"), F.lit(1)) >= min_points).select("v")
-    core_edges = pairs.join(core.withColumnRenamed("v", "a"), "a", "left_semi").join(
-        core.withColumnRenamed("v", "b"), "b", "left_semi")
-    labels = connected_components(core, cut_lineage(core_edges))
-    border = (
-        pairs.join(core.withColumnRenamed("v", "a"), "a", "left_anti")
-        .join(labels.withColumnRenamed("v", "b"), "b")
-        .groupBy(F.col("a").alias("v")).agg(F.min("label").alias("label"))
-    )
-    members = labels.withColumn("is_core", F.lit(True)).unionByName(border.withColumn("is_core", F.lit(False)))
+    # A trifle less than the side whose diagonal is eps_m, so that rounding cannot part neighbours.
+    side = eps_m / 2**0.5 * (1 - 1e-9)
+    cell: Column = F.floor(F.col("x") / side) * COLUMN + F.floor(F.col("y") / side)
+    p = points.select(F.col(id_col).alias("id"), (F.col("lon") * (METRES_PER_DEGREE * COS_CITY_LAT)).alias("x"),
+                      (F.col("lat") * METRES_PER_DEGREE).alias("y")).withColumn("cell", cell)
+    p = cut_lineage(p)
+    full = p.groupBy("cell").count().filter(F.col("count") >= min_points).select("cell")
+    sparse = p.join(full, "cell", "left_anti")
+    counted = _near(sparse, p, eps_m).groupBy("id").count().filter(F.col("count") >= min_points).select("id")
+    core = cut_lineage(p.join(full, "cell", "left_semi").unionByName(sparse.join(counted, "id", "left_semi").select(p.columns)))
+    roots = components(linked_cells(core, side, eps_m))
+    core = core.join(roots.withColumnRenamed("node", "cell"), "cell", "left").withColumn("root", F.coalesce("root", "cell"))
+    core = core.join(core.groupBy("root").agg(F.min("id").alias("label")), "root").select("id", "x", "y", "cell", "label")
+    core = cut_lineage(core)
+    border = _near(sparse.join(counted, "id", "left_anti"), core, eps_m).groupBy("id").agg(F.min("label").alias("label"))
+    members = core.select("id", "label", F.lit(True).alias("is_core")).unionByName(border.withColumn("is_core", F.lit(False)))
     if keep is not None:
         sizes = members.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
         top = sizes.orderBy(F.desc("size"), F.asc("label")).limit(keep).select("label")
         members = members.join(F.broadcast(top), "label", "left_semi")
-    return members.select(F.col("v").alias(id_col), F.col("label").alias("cluster"), "is_core")
+    return members.select(F.col("id").alias(id_col), F.col("label").alias("cluster"), "is_core")

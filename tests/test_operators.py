@@ -100,6 +100,19 @@ def test_dbscan_equals_brute_force(spark):
     assert got == want
 
 
+def test_dbscan_of_crowded_spots(spark):
+    # Three spots of two metres with 20,000 points each, 49 m apart, and single points: a core, a border and a noise one.
+    kx, ky = METRES_PER_DEGREE * COS_CITY_LAT, METRES_PER_DEGREE
+    at = lambda x, y: (F.lit(10.1) + x / kx, F.lit(44.1) + y / ky)
+    i = F.col("id")
+    lon, lat = at((i % 3) * 51 + (i % 101) / 101 * 2, (i % 89) / 89 * 2)
+    rows = spark.range(60_000).select(F.format_string("p%06d", "id").alias("hit_id"), lon.alias("lon"), lat.alias("lat"))
+    odd = [("q1", -48.5, 0.0), ("q2", -90.0, 0.0), ("q3", 300.0, 0.0)]
+    more = spark.createDataFrame([(k, 10.1 + x / kx, 44.1 + y / ky) for k, x, y in odd], "hit_id string, lon double, lat double")
+    got = dbscan(rows.unionByName(more), 50.0, 5).groupBy("cluster", "is_core").count().collect()
+    assert sorted((r.cluster, r.is_core, r["count"]) for r in got) == [("p000000", False, 1), ("p000000", True, 60_001)]
+
+
 def packed(spark, tracks):
     schema = ("entity_id string, trip_start long, "
               "pts array<struct<lon:double,lat:double,t_start:long,t_end:long,v:double>>")
