@@ -16,9 +16,10 @@ MAX_LEVEL = 17
 def join_reference(big: DataFrame, small: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Equi-join of a large table with a reference table.
 
-    Spark knows the size in bytes of both sides when the join starts.  It
-    broadcasts the reference table if that is small and else shuffles both
-    sides and splits skewed keys.
+    Spark broadcasts the reference table if it expects it to be small, and
+    else shuffles both sides and splits skewed keys.  It does not foresee how
+    many rows an ``explode`` makes, so a table that grows with the data and is
+    exploded needs a join hint instead.
     """
     return big.join(small, on, how)
 
