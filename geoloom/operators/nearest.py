@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoloom.functions.geo import EARTH_RADIUS_M, haversine_m
@@ -22,6 +22,18 @@ from geoloom.session import cut_lineage
 NEIGHBOURS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
 
+def gap_around(cell_deg: float, lat: str = "lat") -> Column:
+    """Metres from a point to anything outside the 3 x 3 block of cells around
+    it, at least.
+
+    Such a target is at least one cell away in latitude or longitude; the gap
+    is the way to the nearest point of the meridian one cell away, which
+    shrinks with the point's latitude.
+    """
+    away = math.sin(math.radians(min(cell_deg, 90.0)))
+    return 0.99 * EARTH_RADIUS_M * F.asin(away * F.cos(F.radians(lat)))
+
+
 def nearest_target(points: DataFrame, keys: list[str], targets: DataFrame, target_id: str,
                    start_cell_deg: float = 0.005, max_rounds: int = 14) -> DataFrame:
     """For each point row ``(keys, lon, lat)``, the nearest target
@@ -36,11 +48,7 @@ def nearest_target(points: DataFrame, keys: list[str], targets: DataFrame, targe
     found = []
     cell = start_cell_deg
     for _ in range(max_rounds):
-        # Any target outside the block is at least one cell away in
-        # latitude or longitude; the gap is the way to the nearest point of
-        # the meridian one cell away, which shrinks with the point's latitude.
-        away = math.sin(math.radians(min(cell, 90.0)))
-        gap = 0.99 * EARTH_RADIUS_M * F.asin(away * F.cos(F.radians("lat")))
+        gap = gap_around(cell)
         if cell >= 360:
             # A block this wide holds every target on the globe.
             gap = F.lit(float("inf"))

@@ -11,13 +11,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoloom.functions.geo import MONTH_START
+from geoloom.functions.geo import DAY_S, MONTH_START
 from geoloom.operators import layout, profile
 from geoloom.operators.archive import search_archive, tile_report, write_archive
 from geoloom.operators.companions import companion_pairs, companions_by_id, public_columns
 from geoloom.operators.dbscan import dbscan
+from geoloom.operators.exposure import nearest_recent
+from geoloom.operators.quadtree_store import add_points, with_cells, write_history
 from geoloom.operators.sequence import sequence_within
-from geoloom.session import shared_folder
+from geoloom.plans.roads import POLLUTANTS, readings
+from geoloom.session import shared_folder, stored
 from geoloom.sources.query_files import load_lines, st_windows
 from geoloom.sources.search_hits import read_search_hits, sighting_quarantine, sightings
 
@@ -148,6 +151,30 @@ def quadtree_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaves
 
 
+# Sightings that a tile of the growing store holds at most.
+STORE_CAPACITY = 100
+
+
+def grown_store(spark: SparkSession, data_dir: str) -> str:
+    """Add all sightings, one UTC day after another, to a new quadtree store and
+    return its folder."""
+    folder = f"{shared_folder(spark)}/{uuid.uuid4().hex}"
+    points = with_cells(load_sightings(spark, data_dir)).select(
+        F.col("person_id").alias("entity_id"), "lon", "lat", "t", F.col("hit_id").alias("v"), "cell",
+        layout.floor_div(F.col("t"), DAY_S).alias("day"))
+    # Sorted by day, so that each batch reads little more than its own rows.
+    points = stored(points.hint("rebalance", "day").sortWithinPartitions("day"))
+    for day, in points.select("day").distinct().sort("day").collect():
+        add_points(spark, folder, points.filter(F.col("day") == day).drop("day"), day, STORE_CAPACITY)
+    return folder
+
+
+def growing_sighting_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tile of a quadtree store that takes in one day after another: its
+    sightings, and when and how often it was written (days since 1970)."""
+    return write_history(spark, grown_store(spark, data_dir))
+
+
 # Tiles of the sort-tile-recursive layouts.
 STR_TILES = 64
 STR_SAMPLE = 0.2
@@ -200,6 +227,25 @@ def event_dbscan_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return dbscan(load_sightings(spark, data_dir), eps_m=50.0, min_points=5, keep=10)
 
 
+# A sighting is exposed to readings of the hour before it.
+EXPOSURE_S = 3600
+
+
+def person_air_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per person and pollutant, the mean and the highest value that the nearest
+    station showed at the person's sightings."""
+    seen = stored(load_sightings(spark, data_dir))
+    kinds = F.explode(F.array(*map(F.lit, POLLUTANTS))).alias("kind")
+    values = readings(spark, data_dir).unpivot(["lon", "lat", "t"], list(POLLUTANTS), "kind", "value")
+    # Sensor errors are negative.  A position that is not finite fits no station.
+    finite = (F.abs("lon") < float("inf")) & (F.abs("lat") < float("inf")) & ~F.isnan("lon") & ~F.isnan("lat")
+    values = values.filter((F.col("value") >= 0) & ~F.isnan("value") & finite)
+    exposed = nearest_recent(seen.select("hit_id", "person_id", "lon", "lat", "t", kinds), values, EXPOSURE_S)
+    return exposed.groupBy("person_id", F.col("kind").alias("pollutant")).agg(
+        F.count(F.lit(1)).alias("n_sightings"), F.count("value").alias("n_exposed"),
+        F.avg("value").alias("mean_value"), F.max("value").alias("max_value"))
+
+
 def rejected_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sighting hits that the ingest rejects, each with the reason."""
     return sighting_quarantine(read_search_hits(spark, data_dir))

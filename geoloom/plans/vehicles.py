@@ -13,7 +13,9 @@ from geoloom.operators.profile import approx_quantiles
 from geoloom.operators.sequence import sequence_within
 from geoloom.session import read_table, shared_folder
 from geoloom.sources.search_hits import (
-    camera_passages, passage_attributes, passage_quarantine, passages, read_search_hits, stream_search_hits)
+    camera_passages, located_passages, passage_attributes, passage_quarantine, passages, read_search_hits,
+    stream_search_hits)
+from geoloom.streaming.day_store import keep_days, vehicle_days
 from geoloom.streaming.running_counts import count_passages, hourly_flow
 
 # Speed above which consecutive passages are impossible for one vehicle, m/s.
@@ -87,6 +89,15 @@ def camera_hourly_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_flow(spark, folder)
 
 
+def vehicle_day_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trajectories per vehicle and UTC day, stored from the stream of camera
+    hits; late passages are merged into the days that they belong to."""
+    folder = f"{shared_folder(spark)}/{uuid.uuid4().hex}"
+    found = located_passages(stream_search_hits(spark, data_dir), read_table(spark, data_dir, "camera_sites"))
+    keep_days(found, folder).awaitTermination()
+    return vehicle_days(spark, folder)
+
+
 def rejected_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Camera passages that the ingest drops, each with the reason."""
     return passage_quarantine(read_search_hits(spark, data_dir), read_table(spark, data_dir, "camera_sites"))

@@ -165,11 +165,15 @@ def passages(hits: DataFrame, sites: DataFrame) -> DataFrame:
     row count is under the limit; one camera can hold a tenth of all hits,
     which a shuffle join would put in one task.
     """
-    cams = camera_positions(sites)
-    rows = _passage_rows(hits)
-    joined = join_reference(rows, cams, "camera_id", "left")
+    return located_passages(hits, sites).dropDuplicates(["hit_id"])
+
+
+def located_passages(hits: DataFrame, sites: DataFrame) -> DataFrame:
+    """Clean passages as in :func:`passages`, with repeats kept, so ``hits``
+    may be a stream."""
+    joined = join_reference(_passage_rows(hits), camera_positions(sites), "camera_id", "left")
     kept = joined.filter(_passage_reason(F.col("lon").isNotNull()).isNull())
-    return kept.dropDuplicates(["hit_id"]).select("hit_id", "vehicle_id", "t", "camera_id", "lon", "lat")
+    return kept.select("hit_id", "vehicle_id", "t", "camera_id", "lon", "lat")
 
 
 def passage_quarantine(hits: DataFrame, sites: DataFrame) -> DataFrame:
