@@ -22,10 +22,21 @@ from geoloom.session import cut_lineage, stored
 NEIGHBOURS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
 
-# Levels of the tree of cells; a cell has 4 x 4 smaller ones, and the smallest are
-# about 0.006 degrees wide.
+# Least levels of the tree of cells; a cell has 4 x 4 smaller ones, and the
+# smallest are then about 0.006 degrees wide.
 TREE_DEPTH = 8
 TREE_SIDE_DEG = 361.0
+# Side of the smallest cells, in degrees.
+SMALLEST_CELL_DEG = 1e-5
+
+
+def cell_of_one_target(targets: DataFrame) -> float:
+    """The side in degrees of a cell that holds about one of the ``targets``
+    (``_tx``, ``_ty``), so that a point meets as few of many as of some."""
+    span = lambda c: F.max(c) - F.min(c)
+    row = targets.agg(F.count(F.lit(1)).alias("n"), (span("_tx") * span("_ty")).alias("area")).first()
+    side = math.sqrt((row.area or 0.0) / max(row.n, 1))
+    return side if SMALLEST_CELL_DEG < side < TREE_SIDE_DEG else SMALLEST_CELL_DEG
 
 
 def gap_around(cell_deg: float, lat: str = "lat") -> Column:
@@ -55,10 +66,10 @@ def _gap_to_box() -> Column:
     return 0.999999 * EARTH_RADIUS_M * F.greatest(F.radians(up), F.asin(F.cos(F.radians(lat)) * F.sin(side))) - 0.001
 
 
-def _search_tree(points: DataFrame, keys: list[str], targets: DataFrame) -> DataFrame:
+def _search_tree(points: DataFrame, keys: list[str], targets: DataFrame, depth: int = TREE_DEPTH) -> DataFrame:
     """``keys, dist_m, _tid`` of the nearest of the ``targets`` (``_tid, _tx,
     _ty``) for points at any distance from them."""
-    smallest = TREE_SIDE_DEG / 4 ** TREE_DEPTH
+    smallest = TREE_SIDE_DEG / 4 ** depth
     # Of the targets at one spot only the lowest id can be the answer.
     spots = stored(targets.groupBy("_tx", "_ty").agg(F.min("_tid").alias("_tid")).withColumns({
         "gx": F.floor((F.col("_tx") + 180) / smallest).cast("long"), "gy": F.floor((F.col("_ty") + 90) / smallest).cast("long")}))
@@ -66,9 +77,9 @@ def _search_tree(points: DataFrame, keys: list[str], targets: DataFrame) -> Data
         F.min("_tx").alias("x0"), F.max("_tx").alias("x1"), F.min("_ty").alias("y0"), F.max("_ty").alias("y1"),
         F.min(F.struct("_tx", "_ty")).alias("one")))
     open_cells = points.select(*keys, "lon", "lat", F.lit(0).cast("long").alias("ux"), F.lit(0).cast("long").alias("uy"))
-    for level in range(1, TREE_DEPTH + 1):
+    for level in range(1, depth + 1):
         up = lambda c, levels: F.shiftright(c, 2 * levels)
-        at = cells.groupBy(up("gx", TREE_DEPTH - level).alias("gx"), up("gy", TREE_DEPTH - level).alias("gy")).agg(
+        at = cells.groupBy(up("gx", depth - level).alias("gx"), up("gy", depth - level).alias("gy")).agg(
             F.min("x0").alias("x0"), F.max("x1").alias("x1"), F.min("y0").alias("y0"), F.max("y1").alias("y1"),
             F.min("one").alias("one")).withColumns({"ux": up("gx", 1), "uy": up("gy", 1)})
         # One target of each cell shows how near the nearest is at most.
@@ -81,18 +92,20 @@ def _search_tree(points: DataFrame, keys: list[str], targets: DataFrame) -> Data
 
 
 def nearest_target(points: DataFrame, keys: list[str], targets: DataFrame, target_id: str,
-                   start_cell_deg: float = 0.005, grids: int = 3) -> DataFrame:
+                   start_cell_deg: float | None = None, grids: int = 3) -> DataFrame:
     """For each point row ``(keys, lon, lat)``, the nearest target
     ``(target_id, lon, lat)`` by haversine distance, ties to the lowest id.
 
     Returns ``keys, target_id, dist_m``; points are dropped only when there
-    are no targets at all.
+    are no targets at all.  The first grid has cells of ``start_cell_deg``, or
+    else of about one target.
     """
-    tg = targets.select(F.col(target_id).alias("_tid"), F.col("lon").alias("_tx"), F.col("lat").alias("_ty"))
+    # Of the targets at one spot only the lowest id can be the answer.
+    tg = stored(targets.groupBy(F.col("lon").alias("_tx"), F.col("lat").alias("_ty")).agg(F.min(target_id).alias("_tid")))
     remaining = points.select(*keys, "lon", "lat")
     offs = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in NEIGHBOURS])
     found = []
-    cell = start_cell_deg
+    cell = smallest = start_cell_deg or cell_of_one_target(tg)
     for _ in range(grids):
         gap = gap_around(cell)
         t = tg.select("*", F.floor(F.col("_tx") / cell).cast("long").alias("gx"),
@@ -111,7 +124,8 @@ def nearest_target(points: DataFrame, keys: list[str], targets: DataFrame, targe
             break
         cell *= 4
     else:
-        found.append(_search_tree(remaining, keys, tg).withColumnRenamed("_tid", target_id).select(*keys, target_id, "dist_m"))
+        depth = max(TREE_DEPTH, math.ceil(math.log(TREE_SIDE_DEG / smallest, 4)))
+        found.append(_search_tree(remaining, keys, tg, depth).withColumnRenamed("_tid", target_id).select(*keys, target_id, "dist_m"))
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)

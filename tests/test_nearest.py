@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 
-from geoloom.operators.nearest import _search_tree, nearest_target
+from geoloom.operators.nearest import _search_tree, cell_of_one_target, nearest_target
 
 
 def metres(lon1, lat1, lon2, lat2):
@@ -42,3 +42,11 @@ def test_the_tree_of_cells_is_right_all_over_the_globe(spark):
     found = _search_tree(spark.createDataFrame(points, "k int, lon double, lat double"), ["k"],
                          spark.createDataFrame(targets, "_tid int, _tx double, _ty double"))
     check(found, points, targets, "_tid")
+
+
+def test_a_crowd_of_targets_has_smaller_cells(spark):
+    r = random.Random(4)
+    crowd = spark.createDataFrame([(r.uniform(10, 10.1), r.uniform(44, 44.1)) for _ in range(4000)], "_tx double, _ty double")
+    side = cell_of_one_target(crowd)
+    fullest = crowd.selectExpr(f"floor(_tx / {side}) AS x", f"floor(_ty / {side}) AS y").groupBy("x", "y").count().agg({"count": "max"}).first()[0]
+    assert fullest < 20
