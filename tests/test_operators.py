@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from geoloom.functions.geo import COS_CITY_LAT, EARTH_RADIUS_M, METRES_PER_DEGREE, haversine_m
 from geoloom.operators.companions import companion_pairs
-from geoloom.operators.dbscan import dbscan
+from geoloom.operators.dbscan import dbscan, in_blocks
 from geoloom.operators.layout import hash_tiles, quadtree_leaves, size_balance, str_tiles
 from geoloom.operators.nearest import nearest_target
 from geoloom.operators.trajectory import sharp_turns, stay_points
@@ -113,6 +113,28 @@ def test_dbscan_of_crowded_spots(spark):
     assert sorted((r.cluster, r.is_core, r["count"]) for r in got) == [("p000000", False, 1), ("p000000", True, 60_001)]
 
 
+def test_dbscan_copies_points_to_few_blocks(spark):
+    # A point every 10 metres, in cells of 35 metres.
+    points = spark.range(40_000).selectExpr("id % 200 * 10D AS x", "floor(id / 200) * 10D AS y")
+    assert 40_000 < in_blocks(points, 35.0, 50.0, ("x", "y", "x", "y")).count() < 2.5 * 40_000
+
+
+def test_dbscan_links_crowds_only_where_points_are_near(spark):
+    # Crowds that face each other with slanted sides: boxes and outermost points alone decide nothing.
+    kx, ky = METRES_PER_DEGREE * COS_CITY_LAT, METRES_PER_DEGREE
+    rows = []
+    for c, gap in enumerate((49.0, 51.0)):
+        for i in range(40):
+            along = i * 0.6
+            for side in (0, 1):
+                x, y = c * 1000 + along + side * gap / 2**0.5, side * gap / 2**0.5 - along
+                rows.append((f"c{c}s{side}i{i:02d}", "p", 10.1 + x / kx, 44.1 + y / ky, 0))
+    df = spark.createDataFrame(rows, "hit_id string, person_id string, lon double, lat double, t long")
+    got = {r.hit_id: (r.cluster, r.is_core) for r in dbscan(df, 50.0, 5).collect()}
+    assert got == brute_dbscan(rows, 50.0, 5)
+    assert len({c for c, _ in got.values()}) == 3
+
+
 def packed(spark, tracks):
     schema = ("entity_id string, trip_start long, "
               "pts array<struct<lon:double,lat:double,t_start:long,t_end:long,v:double>>")
