@@ -2,23 +2,28 @@
 
 Each point takes the nearest reading of each kind that is recent enough,
 however far its station is.  Points and readings meet by equal keys of kind,
-time slot and grid cell.  The grid starts with cells of about one station and
-gets four times coarser for the points that have found no certain answer yet.
+time slot and block.  Readings are copied to the blocks that they lie in or
+near, where near starts at the width of about one station's surroundings and
+gets four times wider for the points that have found no certain answer yet.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoloom.functions.geo import haversine_m
-from geoloom.operators.nearest import NEIGHBOURS, gap_around
+from geoloom.operators.nearest import gap_around
 from geoloom.session import stored
 
 # Side of the smallest cells, in degrees.
 SMALLEST_CELL_DEG = 1e-4
+# Cells along the side of a block.
+BLOCK = 4
 
 
 def _grid(points: DataFrame, readings: DataFrame) -> tuple[float, float]:
@@ -36,6 +41,15 @@ def _grid(points: DataFrame, readings: DataFrame) -> tuple[float, float]:
     return max(math.sqrt((row.area or 0.0) / max(row.n, 1)), SMALLEST_CELL_DEG), side
 
 
+def in_blocks(readings: DataFrame, cell: float) -> DataFrame:
+    """``readings`` (``_x``, ``_y``) once for each block ``_gx``, ``_gy`` that
+    is at most a ``cell`` away from them; most lie in one or two."""
+    # A trifle more, so that rounding hides nothing that is just a cell away.
+    reach, block = cell * 1.001, cell * BLOCK
+    span = lambda c: F.explode(F.sequence(F.floor((F.col(c) - reach) / block), F.floor((F.col(c) + reach) / block)))
+    return readings.withColumn("_gx", span("_x")).withColumn("_gy", span("_y"))
+
+
 def nearest_recent(points: DataFrame, readings: DataFrame, max_age_s: int) -> DataFrame:
     """``points`` (``lon, lat, t, kind`` and others that tell them apart) with
     the ``value`` of the nearest of the ``readings`` (``kind, lon, lat, t,
@@ -48,23 +62,27 @@ def nearest_recent(points: DataFrame, readings: DataFrame, max_age_s: int) -> Da
     # A reading stays valid into the slot after its own.
     of = readings.select("kind", F.col("lon").alias("_x"), F.col("lat").alias("_y"), F.col("t").alias("_t"),
                          F.col("value").alias("_value"), F.explode(F.array(slot(F.col("t")), slot(F.col("t")) + 1)).alias("_slot"))
-    block = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in NEIGHBOURS])
     cell, side = _grid(points, readings)
     open_points, found = points, []
+    meet = ["kind", "_slot", "_gx", "_gy"]
     while True:
-        at = of.withColumn("_o", F.explode(block)).withColumns({
-            "_gx": F.floor(F.col("_x") / cell) + F.col("_o.dx"), "_gy": F.floor(F.col("_y") / cell) + F.col("_o.dy")}).drop("_o")
+        at, block = in_blocks(of, cell), cell * BLOCK
         here = open_points.withColumns({
-            "_slot": slot(F.col("t")), "_gx": F.floor(F.col("lon") / cell), "_gy": F.floor(F.col("lat") / cell)})
-        age = F.col("t") - F.col("_t")
-        near = F.when((age >= 0) & (age < max_age_s), F.struct(
-            haversine_m("lon", "lat", "_x", "_y").alias("dist_m"), age.alias("age"), (-F.col("_value")).alias("minus")))
-        # Left join: points that meet no reading stay, with a null.
-        best = here.join(at, ["kind", "_slot", "_gx", "_gy"], "left").groupBy(*columns).agg(F.min(near).alias("_best"))
-        # The block around any cell this wide holds everything.
+            "_slot": slot(F.col("t")), "_gx": F.floor(F.col("lon") / block), "_gy": F.floor(F.col("lat") / block)})
+        # With cells this wide, every block gets all that matters to its points.
         last = cell >= side
-        sure = F.lit(True) if last else F.coalesce(F.col("_best.dist_m") < gap_around(cell), F.lit(False))
-        best = stored(best.withColumn("_sure", sure))
+        age, dist = F.col("t") - F.col("_t"), haversine_m("lon", "lat", "_x", "_y")
+        fits = (age >= 0) & (age < max_age_s)
+        if not last:
+            # Beyond the gap, a reading of another block may be nearer.
+            fits = fits & (dist < gap_around(cell))
+        same = reduce(and_, [F.col(c) == F.col(f"_at{c}") for c in meet])
+        near = F.when(F.col("_t").isNotNull(), F.struct(dist.alias("dist_m"), age.alias("age"), (-F.col("_value")).alias("minus")))
+        # Left join: points that meet no reading stay, with a null.  Grouped
+        # with the keys of the join, they stay where they met.
+        met = here.join(at.withColumnsRenamed({c: f"_at{c}" for c in meet}), same & fits, "left")
+        best = met.groupBy(*meet, *[c for c in columns if c not in meet]).agg(F.min(near).alias("_best")).select(*columns, "_best")
+        best = stored(best.withColumn("_sure", F.lit(True) if last else F.col("_best").isNotNull()))
         found.append(best.filter("_sure").select(*columns, (-F.col("_best.minus")).alias("value")))
         open_points = best.filter(~F.col("_sure")).select(*columns)
         if last or open_points.isEmpty():

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 
-from geoloom.operators.exposure import nearest_recent
+from geoloom.operators.exposure import in_blocks, nearest_recent
 
 R = 6_371_008.8
 POINT = "id int, lon double, lat double, t bigint, kind string"
@@ -42,3 +42,9 @@ def test_age_limits_ties_and_kinds_without_readings(spark):
     points = [(1, 10.0, 44.0, 3599, "a"), (2, 10.0, 44.0, 3600, "a"), (3, 10.01, 44.0, 7200, "a"), (4, 10.0, 44.0, 10_799, "a"),
               (5, 10.0, 44.0, 3600, "b")]
     check(spark, points, readings)
+
+
+def test_readings_are_copied_to_few_blocks(spark):
+    # One reading per cell of a grid of 40 x 40.
+    readings = spark.range(1600).selectExpr("10 + (id % 40 + 0.5) / 100 AS _x", "44 + (floor(id / 40) + 0.5) / 100 AS _y")
+    assert 1600 < in_blocks(readings, 0.01).count() <= 2.5 * 1600
