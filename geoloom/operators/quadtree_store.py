@@ -1,11 +1,13 @@
 """A store of point events in quadtree tiles that grows batch by batch.
 
-A store is a folder with ``points`` and ``tiles``.  Adding a batch rewrites
-only the tiles that gain points: their old and new points go into one new part
-under ``points``, split where a tile has become too full.  ``tiles`` is a log
-with one row per tile that a batch wrote or split.  The last row of a tile says
-which part holds its points now, so older parts are never changed, and a batch
-that failed halfway can be added again.
+A store is a folder with ``points`` and ``tiles``.  Adding a batch writes only
+the tiles that gain points.  One new part under ``points`` takes the new points
+by tile and, where a tile has become too full, also its old points, dealt out to
+the tiles that it splits into.  ``tiles`` is a log with one row per tile that a
+batch wrote or split, with the number and the bounds of the points written.
+Until it splits, a tile consists of its points in all parts that the log names
+for it.  Older parts are never changed, and a batch that failed halfway can be
+added again.
 """
 
 from __future__ import annotations
@@ -45,9 +47,8 @@ def tile_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_tiles(log: DataFrame) -> DataFrame:
-    """The tiles that hold points now, with the part where they lie."""
-    last = log.groupBy("quadkey").agg(F.max_by(F.struct(*[c for c in log.columns if c != "quadkey"]), "batch").alias("last"))
-    return last.select("quadkey", "last.*").filter(~F.col("split")).drop("split")
+    """The tiles that hold points now, with one row for each part where some lie."""
+    return log.filter(~F.col("split")).join(log.filter("split").select("quadkey"), "quadkey", "left_anti").drop("split")
 
 
 def _around(cells: DataFrame, digits: Column) -> DataFrame:
@@ -78,6 +79,17 @@ def _split_further(rows: DataFrame, capacity: int) -> DataFrame:
     return inner.select("cell", F.substring("cell", F.lit(1), F.col("_n") + 1).alias("quadkey"))
 
 
+def _overfull(log: DataFrame, rows: DataFrame, capacity: int) -> DataFrame:
+    """The tiles that have to split once they take in ``rows``, with the ``parts``
+    that hold their points so far."""
+    gains = rows.groupBy(F.col("was").alias("quadkey")).agg(F.count(F.lit(1)).alias("n_points"))
+    sizes = gains.withColumns({"part": F.lit(None).cast("string"), "gains": F.lit(True)}).unionByName(
+        log.select("quadkey", "n_points", "part", F.lit(False).alias("gains")))
+    sizes = sizes.filter(F.length("quadkey") < QUADTREE_DEPTH).groupBy("quadkey").agg(
+        F.sum("n_points").alias("n"), F.collect_set("part").alias("parts"), F.bool_or("gains").alias("gains"))
+    return sizes.filter(F.col("gains") & (F.col("n") > capacity)).select("quadkey", "parts")
+
+
 def add_points(spark: SparkSession, folder: str, points: DataFrame, batch: int, capacity: int) -> None:
     """Add ``points`` (``entity_id, lon, lat, t, v, cell``, see
     :func:`with_cells`) to the store in ``folder``.
@@ -94,24 +106,25 @@ def add_points(spark: SparkSession, folder: str, points: DataFrame, batch: int,
         if log.filter(F.col("batch") == batch).isEmpty():
             raise ValueError(f"batch {batch} comes after batch {newest}")
         return
-    placed = _placed(log, points).persist(StorageLevel.MEMORY_AND_DISK)
     columns = ["entity_id", "lon", "lat", "t", "v", "cell", "was"]
-    rows = points.join(placed, "cell").select(columns)
-    if newest is not None:
-        gaining = current_tiles(log).select("part", "quadkey").join(
-            placed.select(F.col("was").alias("quadkey")), "quadkey", "left_semi")
-        held = spark.read.schema(POINTS).parquet(f"{folder}/points").drop("was").join(gaining, ["part", "quadkey"], "left_semi")
-        rows = rows.unionByName(held.withColumnRenamed("quadkey", "was").select(columns))
-    # Counted first, then written.
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    added = points.join(_placed(log, points), "cell").select(columns).persist(StorageLevel.MEMORY_AND_DISK)
+    full = _overfull(log, added, capacity).persist(StorageLevel.MEMORY_AND_DISK)
+    # At most one name per batch so far.
+    parts = [r[0] for r in full.select(F.explode("parts")).distinct().collect()]
+    rows = added
+    if parts:
+        held = spark.read.schema(POINTS).parquet(*[f"{folder}/points/part={p}" for p in parts]).drop("was").join(
+            full.select("quadkey"), "quadkey", "left_semi")
+        # Counted first, then written.
+        rows = added.unionByName(held.withColumnRenamed("quadkey", "was").select(columns)).persist(StorageLevel.MEMORY_AND_DISK)
     tiled = rows.join(_split_further(rows, capacity), "cell", "left").withColumn("quadkey", F.coalesce("quadkey", "was"))
 
     part = uuid.uuid4().hex
     written = f"{folder}/points/part={part}"
     # Full tiles are spread over tasks, small ones share a file.
     tiled.hint("rebalance", "quadkey").sortWithinPartitions("quadkey", "t").write.parquet(written)
-    rows.unpersist()
-    placed.unpersist()
+    for used in (rows, full, added):
+        used.unpersist()
     new = spark.read.schema(tiled.schema).parquet(written)
     between = F.sequence(F.length("was"), F.length("quadkey") - 1)
     split = new.filter(F.col("was") != F.col("quadkey")).select("was", "quadkey").distinct().select(
@@ -126,7 +139,7 @@ def write_history(spark: SparkSession, folder: str) -> DataFrame:
     """Per tile that holds points: their number, the first and the last batch
     that wrote it, and how many did."""
     writes = tile_log(spark, folder).groupBy("quadkey").agg(
-        F.max_by("n_points", "batch").alias("n_points"), F.min("batch").alias("first_written"),
+        F.sum("n_points").alias("n_points"), F.min("batch").alias("first_written"),
         F.max("batch").alias("last_written"), F.count(F.lit(1)).alias("n_writes"), F.bool_or("split").alias("_split"))
     return writes.filter(~F.col("_split")).drop("_split")
 

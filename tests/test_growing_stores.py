@@ -79,6 +79,14 @@ def test_one_load_gives_the_tiles_of_many(spark, store, batches, scratch):
     assert tiles(scratch) == tiles(store)
 
 
+def test_old_points_are_written_again_only_when_their_tile_splits(spark, scratch):
+    spot = [(f"p{i}", 10.1, 44.1, i, None) for i in range(6)]
+    for number, rows in enumerate([spot[:3], spot[3:4], spot[4:5], spot[5:]]):
+        add_points(spark, scratch, with_cells(spark.createDataFrame(rows, POINT)), number, 5)
+    parts = spark.read.parquet(f"{scratch}/points").groupBy("part").count().collect()
+    assert sorted(r["count"] for r in parts) == [1, 1, 3, 6]
+
+
 def test_search_finds_each_stored_point_in_the_windows(spark, store, batches):
     windows = [(1, 10.0, 44.0, 10.1, 44.1, 0, 500_000), (2, 10.3, 44.2, 10.3, 44.2, 3, 7), (3, 9.0, 40.0, 11.0, 45.0, 0, 10**7)]
     got = search_points(spark, store, spark.createDataFrame(
