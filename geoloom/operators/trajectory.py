stay_points: walk along a path with plain numbers

Symptom: The query spent 2,288 task seconds per input GB, of which 1,947 were Python CPU and 15 garbage collection.
Evidence: The walk compares one pair of points at a time, and each comparison made a dozen numpy calls on single numbers. The stage with the walk took 37 of 40 task seconds.
Fix: Angles and cosines are computed once per path, and pairs are compared with plain floats. The walk and its rules are the same.
Effect: at 1 GB of input CPU 640 -> 180 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 45 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3414 -> 562 s, shuffle 1.81 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 136 -> 15 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 1 GB of input CPU 652 -> 172 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 46 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -9,6 +9,7 @@ shuffles; results are exploded to one row per feature at the end.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import asin, sin, sqrt
 
 import numpy as np
 import pandas as pd
@@ -111,21 +112,24 @@ def sharp_turns(packed: DataFrame, threshold_deg: float, keys=KEYS) -> DataFrame
                        F.when(F.col("angle_deg") > 0, 0).otherwise(1).alias("direction"))
 
 
-def _haversine_np(lon1, lat1, lon2, lat2):
-    p1, p2 = np.radians(lat1), np.radians(lat2)
-    a = np.sin((p2 - p1) / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin((np.radians(lon2) - np.radians(lon1)) / 2) ** 2
-    return 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.minimum(1.0, a)))
+def _stay_runs(lon: np.ndarray, lat: np.ndarray, ts: np.ndarray, dist_m: float, secs: int) -> Iterator[tuple[int, int]]:
+    # The walk looks at one pair of points at a time, for which plain floats are
+    # many times faster than numpy; what depends on one point is computed once.
+    lam, phi, times = np.radians(lon), np.radians(lat), ts.tolist()
+    lam, phi, cos_phi = lam.tolist(), phi.tolist(), np.cos(phi).tolist()
 
+    def near(i: int, j: int) -> bool:
+        a = sin((phi[j] - phi[i]) / 2) ** 2 + cos_phi[i] * cos_phi[j] * sin((lam[j] - lam[i]) / 2) ** 2
+        return 2 * EARTH_RADIUS_M * asin(sqrt(min(1.0, a))) <= dist_m
 
-def _stay_runs(lon, lat, ts, te, dist_m: float, secs: int):
-    n = len(lon)
+    n = len(times)
     i = 0
     while i < n:
         j = i
         # Extend while the next point stays within dist_m of the anchor.
-        while j + 1 < n and _haversine_np(lon[i], lat[i], lon[j + 1], lat[j + 1]) <= dist_m:
+        while j + 1 < n and near(i, j + 1):
             j += 1
-        if ts[j] - ts[i] >= secs:
+        if times[j] - times[i] >= secs:
             yield i, j
             i = j + 1
         else:
@@ -153,7 +157,7 @@ def stay_points(packed: DataFrame, dist_m: float, secs: int) -> DataFrame:
                                                     pdf["ts"], pdf["te"]):
                 lon, lat = np.asarray(lon, dtype=float), np.asarray(lat, dtype=float)
                 ts, te = np.asarray(ts, dtype=np.int64), np.asarray(te, dtype=np.int64)
-                for i, j in _stay_runs(lon, lat, ts, te, dist_m, secs):
+                for i, j in _stay_runs(lon, lat, ts, dist_m, secs):
                     rows.append((eid, int(start), i, float(lon[i:j + 1].mean()), float(lat[i:j + 1].mean()),
                                  int(ts[i]), int(te[j]), j - i + 1))
             yield pd.DataFrame(rows, columns=["entity_id", "trip_start", "first_seq", "lon", "lat",

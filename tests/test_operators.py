@@ -15,7 +15,7 @@ from geoloom.operators.companions import companion_pairs
 from geoloom.operators.dbscan import dbscan, in_blocks
 from geoloom.operators.layout import hash_tiles, quadtree_leaves, size_balance, str_tiles
 from geoloom.operators.nearest import nearest_target
-from geoloom.operators.trajectory import sharp_turns, stay_points
+from geoloom.operators.trajectory import _stay_runs, sharp_turns, stay_points
 
 
 def hav(lon1, lat1, lon2, lat2):
@@ -174,6 +174,24 @@ def test_stay_points_find_lingering_runs(spark):
     assert [(r.entity_id, r.first_seq, r.n_points, r.arrive, r.leave) for r in got] == [("a", 3, 6, 180, 780)]
 
 
+def test_stay_points_of_repeated_keys_and_odd_paths(spark):
+    path = [(10.0 + 0.0004 * k, 44.0, 100 * k) for k in range(12)]  # 32 m a step: stays of 7 points
+    still = [(10.0, 44.0, 200 * k) for k in range(4)]
+    df = packed(spark, [("a", path), ("a", path), (None, still), ("back", [(10.0, 44.0, 600), (10.0, 44.0, 0)]), ("date line", [(180.0, 0.0, 0), (-180.0, 0.0, 300)])])
+    got = sorted(((r.entity_id, r.first_seq, r.n_points) for r in stay_points(df, 200.0, 300).collect()), key=str)
+    assert got == sorted([("a", 0, 7), ("a", 7, 5), ("a", 0, 7), ("a", 7, 5), (None, 0, 4), ("date line", 0, 2)], key=str)
+
+
+def test_stay_walk_calls_numpy_once_per_path_and_not_per_point(monkeypatch):
+    calls = []
+    counted = lambda f: lambda *a: calls.append(f) or f(*a)
+    for name in ("radians", "cos", "sin"):
+        monkeypatch.setattr(np, name, counted(getattr(np, name)))
+    lon, lat, times = np.full(500, 10.0), np.linspace(44.0, 45.0, 500), np.arange(500) * 60
+    assert list(_stay_runs(lon, lat, times, 1000.0, 240)) == [(i, i + 4) for i in range(0, 500, 5)]
+    assert len(calls) < 10
+
+
 def points_df(spark, n=2000, seed=1):
     rnd = random.Random(seed)
     rows = [(i, 10.0 + rnd.random() * 0.5, 44.0 + rnd.random() * 0.3) for i in range(n)]
